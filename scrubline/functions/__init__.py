@@ -26,6 +26,7 @@ from scrubline.functions.numbers import (
     count_or_default,
     count_from_text,
     money,
+    number,
     number_phrase_value,
 )
 from scrubline.functions.lookup import lookup, recode
@@ -52,6 +53,7 @@ __all__ = [
     "count_or_default",
     "count_from_text",
     "money",
+    "number",
     "number_phrase_value",
     "lookup",
     "recode",

@@ -53,6 +53,14 @@ def money(c: Column | str, dtype: str = "decimal(10,2)") -> Column:
     return value
 
 
+def number(c: Column | str, dtype: str = "double") -> Column:
+    """Numeric text cast to ``dtype``; unparseable text, NaN and infinities give NULL."""
+    value = _col(c).try_cast(dtype)
+    if dtype in ("double", "float"):
+        value = F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return value
+
+
 def clamp(c: Column | str, lo=None, hi=None) -> Column:
     """Clamp to ``lo..hi``; NULL stays NULL (unlike ``greatest``/``least``)."""
     c = _col(c)

@@ -17,6 +17,7 @@ from scrubline.functions import (
     SHIP_DATE_FORMATS,
     money,
     null_if_token,
+    number,
     parse_date,
 )
 from scrubline.operators.dedupe import attach_group_values
@@ -45,7 +46,7 @@ def normalise_orders(raw: DataFrame) -> DataFrame:
             "ShipDate": parse_date("ShipDate", SHIP_DATE_FORMATS),
             "UnitPrice": money("UnitPrice", "double"),
             "Quantity": F.when(qty == "one", F.lit(1)).otherwise(qty.try_cast("int")),
-            "Discount": F.col("Discount").try_cast("double"),
+            "Discount": number("Discount", "double"),
         }
     )
 
@@ -86,3 +87,45 @@ def orders_audit(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFra
     audited = audit_orders(read_table(spark, base, "order_feed"), as_of)
     register_audit_views(audited)
     return audited
+
+
+def _audit_sql() -> str:
+    from scrubline.plans import reference_sql as R
+
+    trimmed = {"ShippingAddress", "CustomerName", "City", "Country"}
+    nulled = ",\n    ".join(
+        f"{R.null_token_sql(f'trim({c})' if c in trimmed else c, NULL_TOKENS)} AS {c}"
+        for c in TEXT_COLUMNS
+    )
+    qty = f"CASE WHEN Quantity = 'one' THEN 1 ELSE {R.int_sql('Quantity')} END"
+    disc = (
+        "CASE WHEN isnan(TRY_CAST(Discount AS DOUBLE)) OR isinf(TRY_CAST(Discount AS DOUBLE)) "
+        "THEN NULL ELSE TRY_CAST(Discount AS DOUBLE) END"
+    )
+    return f"""
+WITH distinct_rows AS (SELECT DISTINCT {", ".join(RAW_ORDER_COLUMNS)} FROM order_feed),
+nulled AS (SELECT OrderID, received_at,
+    {nulled}
+  FROM distinct_rows),
+typed AS (
+  SELECT OrderID, CustomerID, CustomerName, Email,
+    {R.date_sql("OrderDate", ORDER_DATE_FORMATS)} AS OrderDate,
+    {R.date_sql("ShipDate", SHIP_DATE_FORMATS)} AS ShipDate,
+    ProductID, ProductName, CAST({qty} AS INTEGER) AS Quantity,
+    {R.money_double_sql("UnitPrice")} AS UnitPrice, {disc} AS Discount,
+    PaymentMethod, ShippingAddress, City, Country, PostalCode, OrderStatus, received_at
+  FROM nulled),
+addresses AS (SELECT OrderID, count(DISTINCT ShippingAddress) AS n FROM typed GROUP BY OrderID)
+SELECT t.*,
+  coalesce(Discount BETWEEN 0 AND 100, false) AS valid_discount,
+  coalesce(Discount < 0 OR Discount > 100, false) AS invalid_discount,
+  coalesce(UnitPrice >= 0 AND Email IS NOT NULL, false) AS good_row,
+  coalesce(UnitPrice < 0 AND Email IS NULL, false) AS bad_row,
+  coalesce(a.n > 1, false) AS address_conflict,
+  coalesce(ShipDate > DATE '{DEFAULT_AS_OF}', false) AS future_ship,
+  coalesce(Quantity > 100, false) AS quantity_over_100
+FROM typed t JOIN addresses a USING (OrderID)"""
+
+
+# DuckDB reference SQL: the normalised orders with one boolean per audit view.
+AUDIT_SQL = _audit_sql()

@@ -137,3 +137,59 @@ def flag_orders(raw: DataFrame, as_of=None, discount: str = "replace") -> DataFr
 def orders_flag(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Flagged orders of ``<base>/order_feed``."""
     return flag_orders(read_table(spark, base, "order_feed"), as_of)
+
+
+_RAW_COLS_SQL = ", ".join(RAW_ORDER_COLUMNS)
+
+
+def _flagged_orders_sql(discount: str) -> str:
+    from scrubline.plans import reference_sql as R
+
+    tokens = R.tokens_sql(("NULL", "null", "", "NaN", "N/A"))
+    raw_disc = f"CASE WHEN Discount IN {tokens} THEN 0 ELSE TRY_CAST(Discount AS DECIMAL(10,2)) END"
+    if discount == "replace":
+        disc = f"CAST(CASE WHEN ({raw_disc}) > 100 THEN 10 ELSE ({raw_disc}) END AS DECIMAL(10,2))"
+    else:
+        disc = (
+            f"CAST(CASE WHEN ({raw_disc}) < 0 THEN 0 WHEN ({raw_disc}) > 100 THEN 100 "
+            f"ELSE ({raw_disc}) END AS DECIMAL(10,2))"
+        )
+    qty = R.count_word_sql("Quantity")
+    price = R.money_decimal_sql("UnitPrice")
+    ships = "OrderStatus IN ('Shipped', 'Delivered', 'Out for Delivery')"
+    return f"""
+WITH distinct_rows AS (SELECT DISTINCT {_RAW_COLS_SQL} FROM order_feed),
+counted AS (SELECT *, count(OrderID) OVER (PARTITION BY OrderID) AS id_rows FROM distinct_rows),
+repaired AS (
+  SELECT OrderID, CustomerID, trim(CustomerName) AS CustomerName,
+    CASE WHEN trim(Email) IN ('NULL', 'null', '') THEN NULL ELSE trim(Email) END AS Email,
+    {R.date_sql("OrderDate", ORDER_DATE_FORMATS)} AS OrderDate,
+    {R.date_sql("ShipDate", SHIP_DATE_FORMATS)} AS ShipDate,
+    ProductID, ProductName,
+    CAST(CASE WHEN ({qty}) IS NULL OR ({qty}) <= 0 THEN 1 ELSE ({qty}) END AS INTEGER) AS Quantity,
+    CAST(CASE WHEN ({price}) < 0 THEN 0 ELSE ({price}) END AS DECIMAL(10,2)) AS UnitPrice,
+    {disc} AS Discount,
+    PaymentMethod, trim(ShippingAddress) AS ShippingAddress, City, Country, PostalCode,
+    CASE WHEN OrderStatus IN ('NULL', 'null', '') THEN 'FAIL' ELSE OrderStatus END AS OrderStatus,
+    received_at,
+    CASE WHEN id_rows > 1 THEN 'FAIL' ELSE 'PASS' END AS Status,
+    coalesce({ships} AND (ShippingAddress IS NULL OR trim(ShippingAddress) = ''), false)
+      AS address_missing_flag,
+    coalesce({ships} AND (PostalCode IS NULL OR trim(PostalCode) = '' OR PostalCode IN ('NULL', 'null')),
+      false) AS PostalCodeFlag
+  FROM counted)
+SELECT {", ".join(RAW_ORDER_COLUMNS)}, Status,
+  CASE WHEN ShipDate > DATE '{DEFAULT_AS_OF}' + INTERVAL {FUTURE_HORIZON_DAYS} DAY
+         THEN 'FAIL_DATE_TOO_FAR_FUTURE'
+       WHEN ShipDate < OrderDate THEN 'FAIL_SHIPPED_BEFORE_ORDER'
+       ELSE 'PASS' END AS Shipping_Status,
+  CASE WHEN Quantity > 1000 THEN 'EXTREME_OUTLIER' WHEN Quantity > 100 THEN 'HIGH_OUTLIER'
+       ELSE 'NORMAL' END AS quantity_outlier_flag,
+  address_missing_flag, PostalCodeFlag
+FROM repaired"""
+
+
+# DuckDB reference SQL: flagged orders at the default run date.
+FLAGGED_ORDERS_SQL = _flagged_orders_sql("replace")
+# The same with the discount clamped to 0..100, as the quarantine job flags it.
+CLAMPED_FLAGGED_ORDERS_SQL = _flagged_orders_sql("clamp")

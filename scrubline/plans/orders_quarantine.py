@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.operators.quality import never_null, split_on_flag
-from scrubline.plans.orders_flag import DEFAULT_AS_OF, RAW_ORDER_COLUMNS, flag_orders
+from scrubline.plans.orders_flag import (
+    CLAMPED_FLAGGED_ORDERS_SQL,
+    DEFAULT_AS_OF,
+    RAW_ORDER_COLUMNS,
+    flag_orders,
+)
 from scrubline.sources.tables import read_table
 from scrubline.sources.writers import write_compacted
 
@@ -112,3 +117,18 @@ def write_quarantine(
         counts["rows_out"],
         counts["rows_held"],
     )
+
+
+# DuckDB reference SQL: every flagged row (clamped discount) with ``held``.
+QUARANTINE_MARKED_SQL = f"""
+SELECT *, coalesce(Status = 'FAIL' OR Shipping_Status <> 'PASS' OR address_missing_flag
+                   OR PostalCodeFlag OR quantity_outlier_flag = 'EXTREME_OUTLIER', false) AS held
+FROM ({CLAMPED_FLAGGED_ORDERS_SQL}) AS flagged"""
+
+# DuckDB reference SQL: the row counts of one quarantine run.
+QUALITY_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM order_feed) AS rows_in,
+       (SELECT count(*) FROM order_feed) - count(*) AS duplicates_removed,
+       count(*) FILTER (WHERE NOT held) AS rows_out,
+       count(*) FILTER (WHERE held) AS rows_held
+FROM ({QUARANTINE_MARKED_SQL}) AS marked"""

@@ -100,3 +100,44 @@ def screen_reason_counts(screened: DataFrame) -> DataFrame:
 
 def orders_screen_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     return screen_reason_counts(orders_screen(spark, base))
+
+
+def _screen_sql() -> str:
+    from scrubline.plans import reference_sql as R
+
+    trimmed = {"CustomerName", "ShippingAddress", "PostalCode", "Email"}
+    nulled = ",\n    ".join(
+        f"{R.null_token_sql(f'trim({c})' if c in trimmed else c, NULL_TOKENS)} AS {c}"
+        for c in WEB_ORDER_COLUMNS
+    )
+    return f"""
+WITH distinct_rows AS (SELECT DISTINCT {", ".join(WEB_ORDER_COLUMNS)} FROM web_orders),
+nulled AS (SELECT
+    {nulled}
+  FROM distinct_rows),
+typed AS (
+  SELECT *, {R.date_sql("OrderDate", SCREEN_DATE_FORMATS)} AS od,
+    {R.date_sql("ShipDate", SCREEN_DATE_FORMATS)} AS sd,
+    {R.count_word_sql("Quantity")} AS q,
+    TRY_CAST(coalesce(Discount, '0') AS DECIMAL(10,2)) AS disc,
+    abs({R.money_double_sql("UnitPrice")}) AS price
+  FROM nulled)
+SELECT OrderID, CustomerName, Email, od AS OrderDate, sd AS ShipDate, CAST(abs(q) AS INTEGER) AS Quantity,
+  price AS UnitPrice, disc AS Discount, ShippingAddress, PostalCode, OrderStatus,
+  CASE WHEN lower(trim(Quantity)) IN ('abc', 'xyz', 'test') THEN 'blocklisted_quantity'
+       WHEN q IS NULL OR abs(q) >= {MAX_QUANTITY} THEN 'quantity_out_of_range'
+       WHEN disc IS NULL OR disc < 0 OR disc > 100 THEN 'discount_out_of_range'
+       WHEN od IS NULL OR sd IS NULL OR sd < od THEN 'ship_date_invalid'
+       WHEN date_diff('day', od, sd) >= {MAX_SHIP_LAG_DAYS} THEN 'ship_lag_too_long'
+       WHEN Email IS NULL THEN 'missing_email'
+       WHEN CustomerName IS NULL THEN 'missing_name'
+       WHEN price IS NULL THEN 'missing_price' END AS reject_reason
+FROM typed"""
+
+
+# DuckDB reference SQL: every screened web order with its first failed rule.
+SCREENED_ORDERS_SQL = _screen_sql()
+# DuckDB reference SQL: screened rows per outcome.
+SCREEN_REASON_COUNTS_SQL = f"""
+SELECT coalesce(reject_reason, 'clean') AS outcome, count(*) AS rows
+FROM ({SCREENED_ORDERS_SQL}) AS screened GROUP BY 1"""
