@@ -112,3 +112,74 @@ def manager_span(spark: SparkSession, base: str) -> DataFrame:
 def distinct_departments(spark: SparkSession, base: str) -> DataFrame:
     """Distinct department spellings exactly as stored (NULL is one value)."""
     return read_table(spark, base, "staff_raw").select("Department").distinct()
+
+
+def _number_phrase_sql(col: str) -> str:
+    from scrubline.functions.numbers import SCALE_WORDS, TENS_WORDS, UNIT_WORDS
+
+    adds = " ".join(f"WHEN '{w}' THEN {i}" for i, w in enumerate(UNIT_WORDS))
+    adds += " " + " ".join(f"WHEN '{w}' THEN {10 * (i + 2)}" for i, w in enumerate(TENS_WORDS))
+    scales = " ".join(f"WHEN '{w}' THEN {v}" for w, v in SCALE_WORDS.items())
+    text = f"regexp_replace(lower({col}), '^\\s+|\\s+$', '', 'g')"
+    step = (
+        f"lambda acc, w: CASE WHEN (CASE w {adds} END) IS NOT NULL "
+        f"THEN {{'g': acc.g + (CASE w {adds} END), 't': acc.t}} "
+        f"WHEN w = 'hundred' THEN {{'g': greatest(acc.g, 1) * 100, 't': acc.t}} "
+        f"WHEN (CASE w {scales} END) IS NOT NULL "
+        f"THEN {{'g': 0::BIGINT, 't': acc.t + greatest(acc.g, 1) * (CASE w {scales} END)}} ELSE acc END"
+    )
+    phrase = (
+        f"list_reduce(regexp_split_to_array({text}, '[\\s\\-]+'), {step}, "
+        f"{{'g': 0::BIGINT, 't': 0::BIGINT}})"
+    )
+    return (
+        f"CASE WHEN {col} IS NULL OR {col} = '' THEN 0 "
+        f"WHEN regexp_full_match({text}, '-?[0-9]+') THEN coalesce(greatest(TRY_CAST({text} AS BIGINT), 0), 0) "
+        f"ELSE ({phrase}).t + ({phrase}).g END"
+    )
+
+
+def _employees_sql() -> tuple[str, str]:
+    from scrubline.plans import reference_sql as R
+
+    cols = ", ".join(STAFF_RAW_COLUMNS)
+    labelled = f"""
+WITH distinct_rows AS (SELECT DISTINCT {cols} FROM staff_raw),
+trimmed AS (SELECT * REPLACE (trim(FullName) AS FullName, trim(Department) AS Department) FROM distinct_rows),
+labelled AS (
+  SELECT *, CASE WHEN NOT coalesce(regexp_full_match(FullName, '[a-zA-Z]+([\\s\\-''][a-zA-Z]+)*'), false)
+                   THEN 'invalid_name'
+                 WHEN JoiningDate IS NULL OR JoiningDate = 'invalid_date' THEN 'invalid_joining_date'
+            END AS reject_reason
+  FROM trimmed)"""
+    birth = R.date_sql("DateOfBirth", BIRTH_DATE_FORMATS)
+    clean = f"""{labelled}
+SELECT EmployeeID, FullName,
+  CASE WHEN Gender IN ('Male', 'M') THEN 'M' WHEN Gender IN ('Female', 'F') THEN 'F' END AS Gender,
+  {birth} AS DateOfBirth, {R.date_sql("JoiningDate", ISO_DATE)} AS JoiningDate, ExitDate,
+  trim({R.initcap_sql("Department")}) AS Department, Designation, {_number_phrase_sql("Salary")} AS Salary,
+  ManagerID, Email, PhoneNumber, EmploymentStatus, Country,
+  CASE WHEN {birth} IS NULL THEN 'Null Date of Birth' ELSE '' END AS error_type
+FROM labelled WHERE reject_reason IS NULL ORDER BY EmployeeID"""
+    rejects = f"{labelled}\nSELECT * FROM labelled WHERE reject_reason IS NOT NULL"
+    return clean, rejects
+
+
+# DuckDB reference SQL: cleaned employees in id order, and the rows it drops.
+CLEAN_EMPLOYEES_SQL, EMPLOYEE_REJECTS_SQL = _employees_sql()
+
+# DuckDB reference SQL: each distinct salary text with its number-phrase value.
+SALARY_VALUES_SQL = f"""
+SELECT Salary, {_number_phrase_sql("Salary")} AS value FROM (SELECT DISTINCT Salary FROM staff_raw) AS s"""
+
+# DuckDB reference SQL: direct reports per manager among cleaned employees.
+MANAGER_SPAN_SQL = f"""
+WITH clean AS ({CLEAN_EMPLOYEES_SQL}),
+reports AS (
+  SELECT trim(ManagerID) AS ManagerID, count(DISTINCT EmployeeID) AS direct_reports FROM clean
+  WHERE trim(ManagerID) <> '' GROUP BY 1)
+SELECT ManagerID, direct_reports,
+  ManagerID IN (SELECT trim(EmployeeID) FROM clean) AS known
+FROM reports"""
+
+DISTINCT_DEPARTMENTS_SQL = "SELECT DISTINCT Department FROM staff_raw"

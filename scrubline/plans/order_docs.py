@@ -116,3 +116,54 @@ def orphan_order_documents(spark: SparkSession, base: str) -> DataFrame:
         F.col("OrderID").cast("string").alias("__feed_id")
     ).distinct()
     return per_id.join(feed_ids, per_id["order_id"] == feed_ids["__feed_id"], "left_anti")
+
+
+# DuckDB reference SQL for the document queries above.
+_DOC_TYPE = (
+    '{"contact": ["BIGINT"], "customer_id": "VARCHAR", "order_id": "VARCHAR", '
+    '"order_line_items": [{"amount": "DOUBLE", "item_id": "VARCHAR", "qty": "BIGINT"}]}'
+)
+_WELL_FORMED = "CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END"
+
+FLATTENED_DOCS_SQL = f"""
+WITH docs AS (SELECT json_transform(value, '{_DOC_TYPE}') AS d FROM order_json WHERE {_WELL_FORMED})
+SELECT d.customer_id, d.order_id, it.amount, it.item_id, it.qty, c AS contact_expanded
+FROM docs, unnest(d.order_line_items) AS u(it), unnest(d.contact) AS v(c)"""
+
+BAD_LINES_SQL = f"""
+SELECT value, received_at,
+  CASE WHEN value IS NULL OR trim(value) = '' THEN 'empty' ELSE 'malformed' END AS reason
+FROM order_json WHERE NOT {_WELL_FORMED}"""
+
+_DISTINCT_DOCS = f"""
+SELECT json_transform(value, '{_DOC_TYPE}') AS d
+FROM (SELECT DISTINCT value FROM order_json WHERE {_WELL_FORMED}) AS lines"""
+
+LINE_TOTALS_SQL = f"""
+WITH per_doc AS (
+  SELECT d.order_id AS order_id, len(coalesce(d.order_line_items, [])) AS n,
+    coalesce(list_sum(list_transform(d.order_line_items, lambda it: coalesce(it.qty, 0))), 0) AS q,
+    coalesce(list_sum(list_transform(d.order_line_items, lambda it: coalesce(it.amount, 0.0))), 0.0) AS a
+  FROM ({_DISTINCT_DOCS}) AS docs WHERE d.order_id IS NOT NULL)
+SELECT order_id, sum(n)::BIGINT AS item_count, sum(q)::BIGINT AS total_qty, sum(a) AS total_amount
+FROM per_doc GROUP BY order_id"""
+
+ORDERS_WITH_LINE_TOTALS_SQL = f"""
+WITH feed AS (SELECT OrderID, count(*) AS feed_rows FROM order_feed GROUP BY OrderID),
+totals AS ({LINE_TOTALS_SQL})
+SELECT OrderID, feed_rows, item_count, total_qty, total_amount
+FROM feed LEFT JOIN totals ON CAST(feed.OrderID AS VARCHAR) = totals.order_id"""
+
+ITEMS_BY_PRODUCT_SQL = f"""
+SELECT it.item_id AS item_id, count(*) AS lines, sum(it.qty)::BIGINT AS total_qty,
+  sum(it.amount) AS total_amount, max(it.amount) AS max_amount
+FROM ({_DISTINCT_DOCS}) AS docs, unnest(d.order_line_items) AS u(it) GROUP BY it.item_id"""
+
+ORPHAN_DOCUMENTS_SQL = f"""
+WITH lines AS (SELECT value, received_at FROM order_json WHERE {_WELL_FORMED}),
+docs AS (SELECT json_transform(value, '{_DOC_TYPE}') AS d, received_at FROM lines),
+ids AS (SELECT d.order_id AS order_id, received_at FROM docs)
+SELECT order_id, count(*) AS documents, min(received_at) AS first_received, max(received_at) AS last_received
+FROM ids
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT CAST(OrderID AS VARCHAR) FROM order_feed)
+GROUP BY order_id"""

@@ -15,8 +15,9 @@ from scrubline.operators.dedupe import count_copies, duplicate_keys, rows_of_con
 from scrubline.operators.distribution import cluster_by_key, partition_profile
 from scrubline.operators.profile import text_null_profile
 from scrubline.operators.relational import top_k
-from scrubline.plans.orders_flag import DEFAULT_AS_OF, RAW_ORDER_COLUMNS, orders_flag
-from scrubline.plans.orders_quarantine import orders_quarantine
+from scrubline.plans import reference_sql as R
+from scrubline.plans.orders_flag import DEFAULT_AS_OF, FLAGGED_ORDERS_SQL, RAW_ORDER_COLUMNS, orders_flag
+from scrubline.plans.orders_quarantine import QUARANTINE_MARKED_SQL, orders_quarantine
 from scrubline.plans.orders_screen import WEB_ORDER_COLUMNS
 from scrubline.sources.tables import read_table
 
@@ -202,3 +203,93 @@ def orders_cluster_by_customer(spark: SparkSession, base: str, n: int = 16) -> D
 def orders_partition_profile(spark: SparkSession, base: str) -> DataFrame:
     """Rows per physical partition of the feed as read, with each partition's share."""
     return partition_profile(_feed(spark, base))
+
+
+# DuckDB reference SQL for the reports above (default parameters).
+_RAW = ", ".join(RAW_ORDER_COLUMNS)
+
+DUPLICATE_ORDER_IDS_SQL = f"""
+SELECT OrderID, count(*) AS rows FROM (SELECT DISTINCT {_RAW} FROM order_feed) AS d
+GROUP BY OrderID HAVING count(*) > 1"""
+
+ADDRESS_CONFLICTS_SQL = f"""
+WITH d AS (
+  SELECT OrderID, CustomerID, CustomerName,
+    {R.null_token_sql("trim(ShippingAddress)", NULL_TOKENS)} AS ShippingAddress, received_at
+  FROM (SELECT DISTINCT {_RAW} FROM order_feed) AS x),
+n AS (SELECT OrderID, count(DISTINCT ShippingAddress) AS AddressCount FROM d GROUP BY OrderID
+      HAVING count(DISTINCT ShippingAddress) > 1)
+SELECT d.OrderID, CustomerID, CustomerName, ShippingAddress, received_at, AddressCount
+FROM d JOIN n USING (OrderID)"""
+
+NEAR_DUPLICATE_ORDERS_SQL = f"""
+WITH copies AS (SELECT {_RAW}, count(*) AS n FROM order_feed GROUP BY ALL),
+trimmed AS (
+  SELECT OrderID, received_at, {", ".join(f"trim({c}) AS {c}" for c in TEXT_COLUMNS)}, n FROM copies)
+SELECT OrderID, received_at, count(*) AS variants, sum(n)::BIGINT AS rows
+FROM trimmed GROUP BY OrderID, received_at, {", ".join(TEXT_COLUMNS)} HAVING count(*) > 1"""
+
+FEED_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS sql_nulls,
+  count(*) FILTER (WHERE trim({c}) IN {R.tokens_sql(NULL_TOKENS)}) AS null_tokens,
+  count(*) FILTER (WHERE {c} <> trim({c})) AS padded,
+  count(*) FILTER (WHERE regexp_matches({c}, '[^\\x00-\\x7F]')) AS non_ascii
+FROM order_feed"""
+    for c in TEXT_COLUMNS
+)
+
+ORDER_DATES_EPOCH_SQL = f"""
+SELECT OrderID, OrderDate,
+  coalesce({R.date_sql("OrderDate", ("yyyy-MM-dd", "MM/dd/yyyy", "yyyy/MM/dd", "dd-MM-yyyy"))},
+           CASE WHEN regexp_full_match(OrderDate, '[0-9]+')
+                THEN DATE '1970-01-01' + CAST(floor(CAST(OrderDate AS HUGEINT) / 86400) AS INTEGER) END)
+    AS order_day
+FROM order_feed"""
+
+LATE_ORDER_ROWS_SQL = f"""
+SELECT OrderID, OrderDate, received_at, days_late FROM (
+  SELECT OrderID, {R.date_sql("OrderDate", ORDER_DATE_FORMATS)} AS OrderDate, received_at,
+    CAST(date_diff('day', {R.date_sql("OrderDate", ORDER_DATE_FORMATS)}, CAST(received_at AS DATE)) AS INTEGER)
+      AS days_late
+  FROM order_feed) AS x
+WHERE OrderDate IS NOT NULL AND days_late > 7"""
+
+CUSTOMER_QUALITY_SUMMARY_SQL = f"""
+SELECT CustomerID, count(*) AS rows,
+  count(*) FILTER (WHERE Status = 'FAIL') AS duplicate_id_rows,
+  count(*) FILTER (WHERE Shipping_Status <> 'PASS') AS bad_ship_rows,
+  count(*) FILTER (WHERE address_missing_flag) AS missing_address_rows,
+  count(*) FILTER (WHERE PostalCodeFlag) AS missing_postal_rows,
+  count(*) FILTER (WHERE quantity_outlier_flag = 'EXTREME_OUTLIER') AS extreme_quantity_rows
+FROM ({FLAGGED_ORDERS_SQL}) AS f GROUP BY CustomerID"""
+
+DAILY_QUALITY_REPORT_SQL = f"""
+SELECT OrderDate, count(*) AS rows, count(*) FILTER (WHERE held) AS held_rows,
+  count(*) FILTER (WHERE held) / count(*) AS held_share
+FROM ({QUARANTINE_MARKED_SQL}) AS m GROUP BY OrderDate"""
+
+TOP_ORDERS_BY_VALUE_SQL = f"""
+SELECT OrderID, CustomerID, Quantity, UnitPrice,
+  CAST(CAST(Quantity AS DECIMAL(10,0)) * UnitPrice AS DECIMAL(21,2)) AS line_value, received_at
+FROM ({FLAGGED_ORDERS_SQL}) AS f WHERE UnitPrice IS NOT NULL
+ORDER BY line_value DESC, OrderID, received_at LIMIT 10"""
+
+PRODUCT_SALES_SUMMARY_SQL = f"""
+SELECT ProductID, count(*) AS rows, sum(Quantity)::BIGINT AS units,
+  avg(CAST(UnitPrice AS DOUBLE)) AS price_avg, min(UnitPrice) AS price_min, max(UnitPrice) AS price_max
+FROM ({FLAGGED_ORDERS_SQL}) AS f GROUP BY ProductID"""
+
+ORDER_STATUS_LOOKUP_SQL = """
+SELECT OrderID, OrderStatus, s.status_code, s.is_final
+FROM order_feed LEFT JOIN (VALUES ('Delivered', 1, true), ('Shipped', 2, false), ('Pending', 3, false),
+  ('Out for Delivery', 4, false), ('Cancelled', 5, true), ('Returned', 6, true))
+  AS s(status, status_code, is_final) ON OrderStatus = s.status"""
+
+_WEB = ", ".join(WEB_ORDER_COLUMNS)
+ORDERS_UNION_SOURCES_SQL = f"""
+SELECT CAST(OrderID AS VARCHAR) AS OrderID, {", ".join(WEB_ORDER_COLUMNS[1:])}, 'feed' AS source
+FROM order_feed
+UNION ALL
+SELECT {_WEB}, 'web' AS source FROM web_orders"""
+
+WEB_ORDERS_EXACT_DEDUPE_SQL = f"SELECT {_WEB}, count(*) AS copies FROM web_orders GROUP BY ALL"

@@ -192,3 +192,55 @@ def shortest_double_text(x):
     """
     text = x.cast("string")
     return F.when(x.isNull(), F.lit(None)).otherwise(text)
+
+
+# DuckDB reference SQL for the staff queries above (default parameters).
+_STAFF = ", ".join(STAFF_COLUMNS)
+_DEPT = "d.department_id AS dept_department_id, d.department_name, d.city, d.country, d.budget"
+
+DEPARTMENT_MAX_SALARY_SQL = f"""
+SELECT {_STAFF}, max(salary) OVER (PARTITION BY department_id) AS dept_max_salary FROM staff"""
+
+SORTED_STAFF_SQL = f"""
+SELECT {_STAFF} FROM staff
+ORDER BY department_id ASC NULLS FIRST, salary DESC NULLS LAST, employee_id ASC"""
+
+SALARY_TOTALS_SQL = """
+SELECT count(*) AS employees, sum(salary) AS salary_sum, avg(salary) AS salary_avg,
+  min(salary) AS salary_min, max(salary) AS salary_max FROM staff"""
+
+COUNT_BY_DEPARTMENT_SQL = """
+SELECT department_id, count(*) AS employees, count(salary) AS salaried, avg(salary) AS avg_salary
+FROM staff GROUP BY department_id"""
+
+DEPARTMENT_PAYROLL_SQL = """
+SELECT d.department_id, d.department_name, count(s.employee_id) AS employees,
+  coalesce(sum(s.salary), 0.0) AS payroll, d.budget, coalesce(sum(s.salary), 0.0) > d.budget AS over_budget
+FROM departments d LEFT JOIN staff s ON s.department_id = d.department_id
+GROUP BY d.department_id, d.department_name, d.budget"""
+
+STAFF_DEPARTMENTS_INNER_SQL = """
+SELECT s.employee_id, s.name, s.department_id, d.department_id AS dept_department_id, d.department_name
+FROM staff s JOIN departments d ON s.department_id = d.department_id"""
+
+STAFF_DEPARTMENTS_LEFT_SQL = f"""
+SELECT {", ".join("s." + c for c in STAFF_COLUMNS)}, {_DEPT}
+FROM staff s LEFT JOIN departments d ON s.department_id = d.department_id"""
+
+STAFF_DEPARTMENTS_RESIDUAL_SQL = f"""
+SELECT {", ".join("s." + c for c in STAFF_COLUMNS)}, {_DEPT}
+FROM staff s LEFT JOIN departments d ON s.department_id = d.department_id AND s.department_id IN (1, 2)"""
+
+RECODE_STAMP_SQL = """
+SELECT employee_id, department_id, name, age, salary, hire_date,
+  CASE gender WHEN 'Male' THEN 'M' WHEN 'Female' THEN 'F' ELSE 'O' END AS gender,
+  DATE '2026-07-01' AS load_date, TIMESTAMP '2026-07-01 08:30:00' AS load_ts
+FROM staff"""
+
+HIGH_EARNERS_SQL = f"""
+SELECT {_STAFF} FROM staff WHERE salary > 100000 AND (department_id IN (1, 2, 3) OR age >= 60)"""
+
+BONUS_SQL = """
+SELECT employee_id, salary, salary * 0.10 AS bonus,
+  CAST(CAST(trunc(salary) AS BIGINT) * 0.1 AS VARCHAR) AS bonus_text
+FROM staff"""

@@ -7,7 +7,8 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duck_views, rows_of, sql_rows
-from scrubline.plans import orders_audit, orders_flag, orders_quarantine, orders_screen
+from scrubline.plans import employees, order_docs, order_reports as reports, orders_audit, orders_flag
+from scrubline.plans import orders_quarantine, orders_screen, staff
 
 CASES = {
     "flagged_orders": (orders_flag.orders_flag, orders_flag.FLAGGED_ORDERS_SQL),
@@ -15,9 +16,41 @@ CASES = {
     "quality_counts": (orders_quarantine.orders_quality_counts, orders_quarantine.QUALITY_COUNTS_SQL),
     "audit": (orders_audit.orders_audit, orders_audit.AUDIT_SQL),
     "screened_orders": (orders_screen.orders_screen, orders_screen.SCREENED_ORDERS_SQL),
-    "screen_reason_counts": (
-        orders_screen.orders_screen_reason_counts, orders_screen.SCREEN_REASON_COUNTS_SQL,
-    ),
+    "screen_reason_counts": (orders_screen.orders_screen_reason_counts, orders_screen.SCREEN_REASON_COUNTS_SQL),
+    "duplicate_order_ids": (reports.duplicate_order_ids, reports.DUPLICATE_ORDER_IDS_SQL),
+    "address_conflicts": (reports.order_address_conflicts, reports.ADDRESS_CONFLICTS_SQL),
+    "near_duplicates": (reports.near_duplicate_orders, reports.NEAR_DUPLICATE_ORDERS_SQL),
+    "null_profile": (reports.order_feed_null_profile, reports.FEED_NULL_PROFILE_SQL),
+    "dates_epoch": (reports.order_dates_epoch, reports.ORDER_DATES_EPOCH_SQL),
+    "late_rows": (reports.late_order_rows, reports.LATE_ORDER_ROWS_SQL),
+    "customer_quality": (reports.customer_quality_summary, reports.CUSTOMER_QUALITY_SUMMARY_SQL),
+    "daily_quality": (reports.daily_quality_report, reports.DAILY_QUALITY_REPORT_SQL),
+    "top_orders": (reports.top_orders_by_value, reports.TOP_ORDERS_BY_VALUE_SQL),
+    "product_sales": (reports.product_sales_summary, reports.PRODUCT_SALES_SUMMARY_SQL),
+    "status_lookup": (reports.order_status_lookup, reports.ORDER_STATUS_LOOKUP_SQL),
+    "union_sources": (reports.orders_union_sources, reports.ORDERS_UNION_SOURCES_SQL),
+    "web_dedupe": (reports.web_orders_exact_dedupe, reports.WEB_ORDERS_EXACT_DEDUPE_SQL),
+    "clean_employees": (employees.employees_clean, employees.CLEAN_EMPLOYEES_SQL),
+    "employee_rejects": (employees.employees_rejects, employees.EMPLOYEE_REJECTS_SQL),
+    "salary_values": (employees.salary_phrases_parse, employees.SALARY_VALUES_SQL),
+    "manager_span": (employees.manager_span, employees.MANAGER_SPAN_SQL),
+    "departments_spelled": (employees.distinct_departments, employees.DISTINCT_DEPARTMENTS_SQL),
+    "dept_max_salary": (staff.staff_department_max_salary, staff.DEPARTMENT_MAX_SALARY_SQL),
+    "salary_totals": (staff.staff_salary_totals, staff.SALARY_TOTALS_SQL),
+    "count_by_department": (staff.staff_count_by_department, staff.COUNT_BY_DEPARTMENT_SQL),
+    "payroll": (staff.department_payroll, staff.DEPARTMENT_PAYROLL_SQL),
+    "departments_inner": (staff.staff_departments_inner, staff.STAFF_DEPARTMENTS_INNER_SQL),
+    "departments_left": (staff.staff_departments_left, staff.STAFF_DEPARTMENTS_LEFT_SQL),
+    "departments_residual": (staff.staff_departments_residual, staff.STAFF_DEPARTMENTS_RESIDUAL_SQL),
+    "recode_stamp": (staff.staff_recode_stamp, staff.RECODE_STAMP_SQL),
+    "high_earners": (staff.staff_high_earners, staff.HIGH_EARNERS_SQL),
+    "bonus": (staff.staff_bonus, staff.BONUS_SQL),
+    "flattened_docs": (order_docs.order_json_flatten, order_docs.FLATTENED_DOCS_SQL),
+    "bad_lines": (order_docs.order_json_bad_lines, order_docs.BAD_LINES_SQL),
+    "line_totals": (order_docs.order_line_totals, order_docs.LINE_TOTALS_SQL),
+    "orders_with_totals": (order_docs.orders_with_line_totals, order_docs.ORDERS_WITH_LINE_TOTALS_SQL),
+    "items_by_product": (order_docs.order_items_by_product, order_docs.ITEMS_BY_PRODUCT_SQL),
+    "orphan_documents": (order_docs.orphan_order_documents, order_docs.ORPHAN_DOCUMENTS_SQL),
 }
 
 
@@ -30,3 +63,16 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     con = duck_views(base)
     assert_same_rows(rows_of(job(spark, base)), sql_rows(con, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sorted_staff_order(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    con = duck_views(base)
+    got = rows_of(staff.staff_sorted(spark, base))
+    assert_same_rows(got, sql_rows(con, staff.SORTED_STAFF_SQL), ordered=True)
+
+
+def test_clean_employees_in_id_order(spark, sf_dir):
+    ids = [r[0] for r in rows_of(employees.employees_clean(spark, sf_dir))]
+    assert ids == sorted(ids)
