@@ -57,6 +57,15 @@ RAW_ORDER_SCHEMA = ", ".join(
     f"{c} {'bigint' if c == 'OrderID' else 'timestamp_ntz' if c == 'received_at' else 'string'}"
     for c in RAW_ORDER_COLUMNS
 )
+# Schema of the flagged rows, for reading them back from text files.
+FLAGGED_SCHEMA = (
+    "OrderID bigint, CustomerID string, CustomerName string, Email string, OrderDate date, "
+    "ShipDate date, ProductID string, ProductName string, Quantity int, UnitPrice decimal(10,2), "
+    "Discount decimal(10,2), PaymentMethod string, ShippingAddress string, City string, "
+    "Country string, PostalCode string, OrderStatus string, received_at timestamp_ntz, "
+    "Status string, Shipping_Status string, quantity_outlier_flag string, "
+    "address_missing_flag boolean, PostalCodeFlag boolean"
+)
 
 
 def as_of_date(as_of: str | dt.date | Column | None) -> Column:

@@ -7,6 +7,7 @@ files and turns text such as ``007`` into numbers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -14,6 +15,11 @@ CORRUPT_COLUMN = "_corrupt_record"
 _MODES = {"permissive": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}
 
 
+# Reader null marker that no landed text uses: with it, an unquoted empty field
+# reads as NULL while a quoted empty field ("") stays an empty string.
+_NO_NULL_TEXT = "\u0000"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -30,24 +36,28 @@ def read_csv(
     ``schema`` binds by position, whatever the header says. ``mode`` is
     ``permissive`` (bad fields become NULL, and with ``corrupt_column`` the raw
     line is kept), ``drop`` (malformed lines give no row) or ``fail`` (the job
-    fails on the first malformed line). With ``keep_text`` surrounding spaces
-    are kept, and an empty quoted field stays an empty string, distinct from an
-    unquoted empty field, which is NULL.
+    fails on the first malformed line). Column pruning is switched off for this
+    read, so a malformed line is judged on all its fields whichever columns a
+    later step uses. With ``keep_text`` surrounding spaces are kept, quotes are
+    escaped by doubling, and a quoted empty field stays an empty string,
+    distinct from an unquoted empty field, which is NULL.
     """
-    reader = spark.read.option("header", header).option("mode", _MODES[mode])
+    reader = (
+        spark.read.option("header", header)
+        .option("mode", _MODES[mode])
+        .option("columnPruning", False)
+        .option("escape", '"')
+    )
     if keep_text:
         reader = (
             reader.option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("emptyValue", "")
-            .option("nullValue", "")
+            .option("nullValue", _NO_NULL_TEXT)
         )
     if schema is not None:
         if corrupt_column:
-            base = schema if isinstance(schema, str) else schema.simpleString()
-            ddl = base if isinstance(schema, str) else None
-            if ddl is not None:
-                schema = f"{ddl}, {corrupt_column} string"
+            if isinstance(schema, str):
+                schema = f"{schema}, {corrupt_column} string"
             else:
                 schema = StructType(list(schema.fields)).add(corrupt_column, "string")
             reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
@@ -59,6 +69,41 @@ def read_csv(
     return reader.csv(path)
 
 
+def parse_csv_column(
+    df: DataFrame,
+    column: str,
+    schema: str,
+    mode: str = "permissive",
+    corrupt_column: str = CORRUPT_COLUMN,
+) -> DataFrame:
+    """Parse CSV text held one line per row in ``column`` with a declared schema.
+
+    Same rules as reading CSV files: fields bind by position, commas inside
+    double quotes do not split, a line with the wrong number of fields or a
+    non-empty field that is not a valid value of its type is malformed.
+    ``permissive`` keeps every line, with the raw text of malformed lines in
+    ``corrupt_column``; ``drop`` keeps only well-formed lines; ``fail`` makes
+    the job fail on the first malformed line, even under a bare ``count()``.
+
+    Options are always passed to ``from_csv``, which stops the optimizer from
+    narrowing its schema, so every field of every line is checked.
+    """
+    opts = {"mode": "FAILFAST" if mode == "fail" else "PERMISSIVE", "escape": '"'}
+    full = schema
+    if mode != "fail":
+        full = f"{schema}, {corrupt_column} string"
+        opts["columnNameOfCorruptRecord"] = corrupt_column
+    parsed = df.select(F.from_csv(F.col(column), full, opts).alias("__row"))
+    if mode == "fail":
+        # A filter is never pruned away, so parsing (and failing) happens
+        # even when no column of the result is used.
+        return parsed.where(F.col("__row").isNotNull()).select("__row.*")
+    rows = parsed.select("__row.*")
+    if mode == "drop":
+        return rows.where(F.col(corrupt_column).isNull()).drop(corrupt_column)
+    return rows
+
+
 def read_json(
     spark: SparkSession,
     path: str,
