@@ -12,8 +12,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     In local mode with the setting unset, a fresh local folder is created and
-    set, so tests and laptops work; on a cluster the setting is required,
-    because executors cannot see one machine's temporary folder.
+    made the checkpoint folder, so tests and laptops work; on a cluster the
+    setting is required, because executors cannot see one machine's
+    temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -22,7 +23,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="scrubline-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
