@@ -126,16 +126,21 @@ def product_sales_summary(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -
     )
 
 
-def approx_distinct_customers_daily(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Per landing day: exact rows and a HyperLogLog++ estimate of distinct customers.
-
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps every
-    day well inside a 5% error at a few kilobytes of state per group.
+def approx_distinct_customers_daily(spark: SparkSession, base: str, lg_config_k: int = 14) -> DataFrame:
+    """Per landing day: exact rows and a sketch estimate of distinct customers.
+
+    The DataSketches HLL sketch (``hll_sketch_agg``) is built per task and
+    merged after the shuffle, so state per day stays a few kilobytes however
+    many rows the day holds. Small days are counted nearly exactly (the sketch
+    keeps a list of hashes until it fills), and ``lg_config_k`` 14 puts the
+    relative standard error of large days under 1%. HyperLogLog++
+    (``approx_count_distinct``) misses by several percent on days with only a
+    few dozen customers, so it is not used here.
     """
     feed = _feed(spark, base)
     return feed.groupBy(F.to_date("received_at").alias("received_date")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("CustomerID", rsd).alias("customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("CustomerID", lg_config_k)).alias("customers"),
     )
 
 
