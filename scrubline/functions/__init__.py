@@ -30,6 +30,7 @@ from scrubline.functions.numbers import (
     number_phrase_value,
 )
 from scrubline.functions.lookup import lookup, recode
+from scrubline.functions.user import apply_scalar
 
 __all__ = [
     "NULL_TOKENS",
@@ -57,4 +58,5 @@ __all__ = [
     "number_phrase_value",
     "lookup",
     "recode",
+    "apply_scalar",
 ]

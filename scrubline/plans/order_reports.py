@@ -210,6 +210,50 @@ def orders_partition_profile(spark: SparkSession, base: str) -> DataFrame:
     return partition_profile(_feed(spark, base))
 
 
+def product_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Products sold under more than one spelling of their name.
+
+    ``spellings`` counts distinct non-NULL names as stored; ``names`` counts them
+    after trimming spaces and lower-casing, so ``names`` over 1 is a real
+    catalogue conflict while ``names`` of 1 is padding or case only.
+    ``null_rows`` counts the product's rows with no name and ``rows`` all of
+    them. Rows are first reduced to distinct (product, name) pairs with their
+    row counts, combined inside each task, so a hot product moves one row per
+    task and name.
+    """
+    pairs = _feed(spark, base).groupBy("ProductID", "ProductName").agg(F.count(F.lit(1)).alias("n"))
+    per_product = pairs.groupBy("ProductID").agg(
+        F.count("ProductName").alias("spellings"),
+        F.count_distinct(F.lower(F.trim("ProductName"))).alias("names"),
+        F.sum(F.when(F.col("ProductName").isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_rows"),
+        F.sum("n").alias("rows"),
+    )
+    return per_product.where(F.col("spellings") > 1)
+
+
+def customer_email_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Customers whose order rows carry more than one distinct email address.
+
+    Addresses are compared with spaces trimmed and in lower case; null tokens
+    count as missing. ``emails`` is the number of distinct addresses and
+    ``rows`` the customer's rows that carry one. The (customer, address) pairs
+    are combined inside each task first, so the hot customer costs one row per
+    task and address.
+    """
+    email = F.lower(null_if_token(F.trim("Email"), NULL_TOKENS))
+    pairs = (
+        _feed(spark, base)
+        .select("CustomerID", email.alias("email"))
+        .where(F.col("email").isNotNull())
+        .groupBy("CustomerID", "email")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_customer = pairs.groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("emails"), F.sum("n").alias("rows")
+    )
+    return per_customer.where(F.col("emails") > 1)
+
+
 # DuckDB reference SQL for the reports above (default parameters).
 _RAW = ", ".join(RAW_ORDER_COLUMNS)
 
@@ -298,3 +342,14 @@ UNION ALL
 SELECT {_WEB}, 'web' AS source FROM web_orders"""
 
 WEB_ORDERS_EXACT_DEDUPE_SQL = f"SELECT {_WEB}, count(*) AS copies FROM web_orders GROUP BY ALL"
+
+PRODUCT_NAME_VARIANTS_SQL = """
+SELECT ProductID, count(DISTINCT ProductName) AS spellings,
+  count(DISTINCT lower(trim(ProductName))) AS names,
+  count(*) FILTER (WHERE ProductName IS NULL) AS null_rows, count(*) AS rows
+FROM order_feed GROUP BY ProductID HAVING count(DISTINCT ProductName) > 1"""
+
+CUSTOMER_EMAIL_CONFLICTS_SQL = f"""
+WITH e AS (SELECT CustomerID, lower({R.null_token_sql("trim(Email)", NULL_TOKENS)}) AS email FROM order_feed)
+SELECT CustomerID, count(DISTINCT email) AS emails, count(email) AS rows
+FROM e GROUP BY CustomerID HAVING count(DISTINCT email) > 1"""

@@ -8,11 +8,13 @@ shuffle join when it is not.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions import recode
+from scrubline.functions.user import apply_scalar
 from scrubline.operators.nested import to_json_doc
 from scrubline.operators.relational import group_max
 from scrubline.sources.tables import read_table
@@ -194,6 +196,33 @@ def shortest_double_text(x):
     return F.when(x.isNull(), F.lit(None)).otherwise(text)
 
 
+def tenth_of_whole_salary(salary):
+    """A tenth of the salary truncated to a whole number, in float arithmetic.
+
+    ``None``, NaN and infinite salaries give ``None`` rather than failing the task.
+    """
+    if salary is None or not math.isfinite(salary):
+        return None
+    return int(salary) * 0.1
+
+
+def staff_bonus_udf(spark: SparkSession, base: str) -> DataFrame:
+    """The bonus as a team's own Python rule computes it, typed and untyped.
+
+    ``bonus`` declares a double result; ``bonus_text`` declares none, so it is
+    the text Python's ``str`` gives. Values go to Python in Arrow batches. The
+    native :func:`staff_bonus` writes the same text without leaving the JVM;
+    prefer native expressions whenever the rule can be written as one.
+    """
+    staff = _staff(spark, base)
+    return staff.select(
+        "employee_id",
+        "salary",
+        apply_scalar(tenth_of_whole_salary, "salary", "double").alias("bonus"),
+        apply_scalar(tenth_of_whole_salary, "salary").alias("bonus_text"),
+    )
+
+
 # DuckDB reference SQL for the staff queries above (default parameters).
 _STAFF = ", ".join(STAFF_COLUMNS)
 _DEPT = "d.department_id AS dept_department_id, d.department_name, d.city, d.country, d.budget"
@@ -244,3 +273,11 @@ BONUS_SQL = """
 SELECT employee_id, salary, salary * 0.10 AS bonus,
   CAST(CAST(trunc(salary) AS BIGINT) * 0.1 AS VARCHAR) AS bonus_text
 FROM staff"""
+
+# DuckDB reference SQL for the user-function bonus.
+BONUS_UDF_SQL = """
+SELECT employee_id, salary,
+  CASE WHEN isfinite(salary) THEN CAST(trunc(salary) AS BIGINT) * 0.1::DOUBLE END AS bonus,
+  CASE WHEN isfinite(salary) THEN CAST(CAST(trunc(salary) AS BIGINT) * 0.1::DOUBLE AS VARCHAR) END
+    AS bonus_text
+FROM staff"""

@@ -30,6 +30,8 @@ CASES = {
     "status_lookup": (reports.order_status_lookup, reports.ORDER_STATUS_LOOKUP_SQL),
     "union_sources": (reports.orders_union_sources, reports.ORDERS_UNION_SOURCES_SQL),
     "web_dedupe": (reports.web_orders_exact_dedupe, reports.WEB_ORDERS_EXACT_DEDUPE_SQL),
+    "product_name_variants": (reports.product_name_variants, reports.PRODUCT_NAME_VARIANTS_SQL),
+    "customer_email_conflicts": (reports.customer_email_conflicts, reports.CUSTOMER_EMAIL_CONFLICTS_SQL),
     "clean_employees": (employees.employees_clean, employees.CLEAN_EMPLOYEES_SQL),
     "employee_rejects": (employees.employees_rejects, employees.EMPLOYEE_REJECTS_SQL),
     "salary_values": (employees.salary_phrases_parse, employees.SALARY_VALUES_SQL),
@@ -45,6 +47,7 @@ CASES = {
     "recode_stamp": (staff.staff_recode_stamp, staff.RECODE_STAMP_SQL),
     "high_earners": (staff.staff_high_earners, staff.HIGH_EARNERS_SQL),
     "bonus": (staff.staff_bonus, staff.BONUS_SQL),
+    "bonus_udf": (staff.staff_bonus_udf, staff.BONUS_UDF_SQL),
     "flattened_docs": (order_docs.order_json_flatten, order_docs.FLATTENED_DOCS_SQL),
     "bad_lines": (order_docs.order_json_bad_lines, order_docs.BAD_LINES_SQL),
     "line_totals": (order_docs.order_line_totals, order_docs.LINE_TOTALS_SQL),
