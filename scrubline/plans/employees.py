@@ -64,11 +64,16 @@ def normalise_employees(kept: DataFrame) -> DataFrame:
     ).select(*STAFF_RAW_COLUMNS, "error_type")
 
 
-def clean_employees(raw: DataFrame) -> DataFrame:
-    """Kept rows, normalised, ordered by EmployeeID (a range-partitioned global sort)."""
+def kept_employees(raw: DataFrame) -> DataFrame:
+    """Kept rows, normalised, in no particular order."""
     labelled = label_employees(raw)
     kept = labelled.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    return normalise_employees(kept).orderBy("EmployeeID")
+    return normalise_employees(kept)
+
+
+def clean_employees(raw: DataFrame) -> DataFrame:
+    """Kept rows, normalised, ordered by EmployeeID (a range-partitioned global sort)."""
+    return kept_employees(raw).orderBy("EmployeeID")
 
 
 def employee_rejects(raw: DataFrame) -> DataFrame:
@@ -94,19 +99,33 @@ def salary_phrases_parse(spark: SparkSession, base: str) -> DataFrame:
 def manager_span(spark: SparkSession, base: str) -> DataFrame:
     """Direct reports per manager among cleaned employees, and whether the manager is known.
 
-    Employee ids are matched with a left join rather than a broadcast list, as
-    both sides grow with the staff table.
+    Report rows (manager id, employee id) and identity rows (employee id, no
+    report) are unioned and reduced in two aggregations: first to distinct
+    (id, report) pairs, shuffled on the pair so a manager with very many
+    reports is spread over many tasks, then to one row per id, combined inside
+    each task before its shuffle. This needs no join and no list of ids.
     """
-    clean = clean_employees(read_table(spark, base, "staff_raw"))
-    reports = (
-        clean.select(F.trim("ManagerID").alias("ManagerID"), "EmployeeID")
-        .where(F.col("ManagerID").isNotNull() & (F.col("ManagerID") != ""))
-        .groupBy("ManagerID")
-        .agg(F.countDistinct("EmployeeID").alias("direct_reports"))
+    clean = kept_employees(read_table(spark, base, "staff_raw"))
+    manager = F.trim("ManagerID")
+    reports = clean.where(manager.isNotNull() & (manager != "")).select(
+        manager.alias("id"), F.col("EmployeeID").alias("report"), F.lit(False).alias("is_self")
+    )
+    selves = clean.select(
+        F.trim("EmployeeID").alias("id"), F.lit(None).cast("string").alias("report"), F.lit(True).alias("is_self")
+    )
+    pairs = (
+        reports.unionByName(selves)
+        .groupBy("id", "report")
+        .agg(F.max("is_self").alias("is_self"), F.min("is_self").alias("only_self"))
+    )
+    per_id = pairs.groupBy("id").agg(
+        F.count("report").alias("direct_reports"),
+        F.max("is_self").alias("known"),
+        F.max(~F.col("only_self")).alias("manages"),
+    )
+    return per_id.where(F.col("manages")).select(
+        F.col("id").alias("ManagerID"), "direct_reports", "known"
     )
-    known = clean.select(F.trim("EmployeeID").alias("__known_id")).distinct()
-    joined = reports.join(known, reports["ManagerID"] == known["__known_id"], "left")
-    return joined.select("ManagerID", "direct_reports", F.col("__known_id").isNotNull().alias("known"))
 
 
 def distinct_departments(spark: SparkSession, base: str) -> DataFrame:
