@@ -133,6 +133,42 @@ def distinct_departments(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "staff_raw").select("Department").distinct()
 
 
+
+def latest_employee_records(raw: DataFrame) -> DataFrame:
+    """One row per trimmed EmployeeID: the most complete of its raw rows.
+
+    Rows are ranked by how many fields hold text other than spaces, then by the
+    salary's number-phrase value, then by the row's own values (a NULL ranks
+    below any text), so the pick is the same on every run. The ranking key is a
+    struct reduced with ``max``, which merges partially inside each task before
+    the shuffle on the id: an id repeated on a third of all rows never gathers
+    its rows in one place. ``rows`` counts the id's raw rows, copies included.
+    """
+    filled = sum(
+        F.when(F.trim(F.col(c)) != "", F.lit(1)).otherwise(F.lit(0)) for c in STAFF_RAW_COLUMNS
+    )
+    ranked = raw.select(
+        F.trim("EmployeeID").alias("__id"),
+        F.struct(
+            filled.alias("filled_fields"),
+            number_phrase_value("Salary").alias("salary_value"),
+            *STAFF_RAW_COLUMNS,
+        ).alias("__key"),
+    )
+    best = ranked.groupBy("__id").agg(F.max("__key").alias("__best"), F.count(F.lit(1)).alias("rows"))
+    return best.select(
+        F.col("__id").alias("EmployeeID"),
+        *(F.col(f"__best.{c}").alias(c) for c in STAFF_RAW_COLUMNS if c != "EmployeeID"),
+        F.col("__best.filled_fields").alias("filled_fields"),
+        F.col("__best.salary_value").alias("salary_value"),
+        "rows",
+    )
+
+
+def staff_latest_record(spark: SparkSession, base: str) -> DataFrame:
+    """The current record of every employee in the raw export, chosen by completeness then salary."""
+    return latest_employee_records(read_table(spark, base, "staff_raw").select(*STAFF_RAW_COLUMNS))
+
 def _number_phrase_sql(col: str) -> str:
     from scrubline.functions.numbers import SCALE_WORDS, TENS_WORDS, UNIT_WORDS
 
@@ -202,3 +238,20 @@ SELECT ManagerID, direct_reports,
 FROM reports"""
 
 DISTINCT_DEPARTMENTS_SQL = "SELECT DISTINCT Department FROM staff_raw"
+
+# DuckDB reference SQL: per trimmed id, the raw row with most filled fields, then largest salary value,
+# then largest values column by column (NULL lowest).
+_FILLED_SQL = " + ".join(f"(CASE WHEN trim({c}) <> '' THEN 1 ELSE 0 END)" for c in STAFF_RAW_COLUMNS)
+STAFF_LATEST_RECORD_SQL = f"""
+WITH ranked AS (
+  SELECT *, {_FILLED_SQL} AS filled_fields, {_number_phrase_sql("Salary")} AS salary_value,
+    trim(EmployeeID) AS id
+  FROM staff_raw),
+ordered AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS rows,
+    row_number() OVER (PARTITION BY id ORDER BY filled_fields DESC, salary_value DESC,
+      {", ".join(f"{c} DESC NULLS LAST" for c in STAFF_RAW_COLUMNS)}) AS rn
+  FROM ranked)
+SELECT id AS EmployeeID, {", ".join(c for c in STAFF_RAW_COLUMNS if c != "EmployeeID")},
+  filled_fields, salary_value, rows
+FROM ordered WHERE rn = 1"""

@@ -118,6 +118,57 @@ def orphan_order_documents(spark: SparkSession, base: str) -> DataFrame:
     return per_id.join(feed_ids, per_id["order_id"] == feed_ids["__feed_id"], "left_anti")
 
 
+
+def order_document_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Documents naming a feed order but a customer that order never has in the feed.
+
+    One row per (order id, document customer id) where the order id is a feed
+    OrderID and the customer id, trimmed, equals none of that order's trimmed
+    feed CustomerIDs. Documents without a customer id are not conflicts.
+    ``documents`` counts well-formed lines with the pair (repeats included) and
+    ``feed_customers`` the distinct customers the feed has for the order.
+
+    Document pairs and feed pairs are unioned and reduced to one row per
+    (order id, customer id), shuffled on the pair, so an order repeated on a
+    third of all rows is spread over many tasks. A second aggregation counts
+    feed customers per order, and the conflicting pairs are joined to it; both
+    sides of that join are already aggregated.
+    """
+    lines = _lines(spark, base).where(is_json_object("value"))
+    docs = parse_order_lines(lines).select(
+        F.col("doc.order_id").alias("order_id"),
+        F.trim("doc.customer_id").alias("customer_id"),
+        F.lit(1).alias("doc_line"),
+        F.lit(False).alias("in_feed"),
+        "received_at",
+    ).where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & (F.col("customer_id") != ""))
+    feed = read_table(spark, base, "order_feed").select(
+        F.col("OrderID").cast("string").alias("order_id"),
+        F.trim("CustomerID").alias("customer_id"),
+        F.lit(0).alias("doc_line"),
+        F.lit(True).alias("in_feed"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+    )
+    pairs = docs.unionByName(feed).groupBy("order_id", "customer_id").agg(
+        F.sum("doc_line").alias("documents"),
+        F.max("in_feed").alias("in_feed"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+    per_order = pairs.where(F.col("in_feed")).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("feed_customers")
+    )
+    conflicts = pairs.where(~F.col("in_feed"))
+    return conflicts.join(per_order, "order_id").select(
+        "order_id",
+        F.col("customer_id").alias("document_customer_id"),
+        F.col("documents").cast("bigint").alias("documents"),
+        "feed_customers",
+        "first_received",
+        "last_received",
+    )
+
+
 # DuckDB reference SQL for the document queries above.
 _DOC_TYPE = (
     '{"contact": ["BIGINT"], "customer_id": "VARCHAR", "order_id": "VARCHAR", '
@@ -167,3 +218,18 @@ SELECT order_id, count(*) AS documents, min(received_at) AS first_received, max(
 FROM ids
 WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT CAST(OrderID AS VARCHAR) FROM order_feed)
 GROUP BY order_id"""
+
+ORDER_DOCUMENT_CONFLICTS_SQL = f"""
+WITH docs AS (
+  SELECT CASE WHEN {_WELL_FORMED} THEN json_transform(value, '{_DOC_TYPE}') END AS d, received_at
+  FROM order_json WHERE {_WELL_FORMED}),
+doc_pairs AS (
+  SELECT d.order_id AS order_id, trim(d.customer_id) AS customer_id, count(*) AS documents,
+    min(received_at) AS first_received, max(received_at) AS last_received
+  FROM docs WHERE d.order_id IS NOT NULL AND trim(d.customer_id) <> '' GROUP BY 1, 2),
+feed AS (SELECT DISTINCT CAST(OrderID AS VARCHAR) AS order_id, trim(CustomerID) AS customer_id FROM order_feed),
+per_order AS (SELECT order_id, count(*) AS feed_customers FROM feed GROUP BY order_id)
+SELECT p.order_id, p.customer_id AS document_customer_id, p.documents, o.feed_customers,
+  p.first_received, p.last_received
+FROM doc_pairs AS p JOIN per_order AS o ON p.order_id = o.order_id
+WHERE NOT EXISTS (SELECT 1 FROM feed AS f WHERE f.order_id = p.order_id AND f.customer_id = p.customer_id)"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions import recode
@@ -102,6 +102,26 @@ def department_payroll(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+
+def department_headcount_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per department (NULL as one group) and hire month: hires and running headcount.
+
+    ``headcount`` counts staff hired in that month or earlier. Staff without a
+    hire date cannot be placed in time and are left out. Hires are counted per
+    (department, month) first, so the running-sum window sorts one row per
+    month of each department, however large the department is.
+    """
+    monthly = (
+        _staff(spark, base)
+        .where(F.col("hire_date").isNotNull())
+        .groupBy("department_id", F.trunc("hire_date", "month").alias("hire_month"))
+        .agg(F.count(F.lit(1)).alias("hired"))
+    )
+    running = Window.partitionBy("department_id").orderBy("hire_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return monthly.withColumn("headcount", F.sum("hired").over(running))
+
 def _dept_prefixed(spark: SparkSession, base: str) -> DataFrame:
     return _departments(spark, base).select(
         F.col("department_id").alias("dept_department_id"),
@@ -281,3 +301,12 @@ SELECT employee_id, salary,
   CASE WHEN isfinite(salary) THEN CAST(CAST(trunc(salary) AS BIGINT) * 0.1::DOUBLE AS VARCHAR) END
     AS bonus_text
 FROM staff"""
+
+# DuckDB reference SQL: hires per department and month with the running headcount.
+HEADCOUNT_HISTORY_SQL = """
+WITH monthly AS (
+  SELECT department_id, CAST(date_trunc('month', hire_date) AS DATE) AS hire_month, count(*) AS hired
+  FROM staff WHERE hire_date IS NOT NULL GROUP BY 1, 2)
+SELECT department_id, hire_month, hired,
+  sum(hired) OVER (PARTITION BY department_id ORDER BY hire_month) AS headcount
+FROM monthly"""

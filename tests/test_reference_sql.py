@@ -54,6 +54,9 @@ CASES = {
     "orders_with_totals": (order_docs.orders_with_line_totals, order_docs.ORDERS_WITH_LINE_TOTALS_SQL),
     "items_by_product": (order_docs.order_items_by_product, order_docs.ITEMS_BY_PRODUCT_SQL),
     "orphan_documents": (order_docs.orphan_order_documents, order_docs.ORPHAN_DOCUMENTS_SQL),
+    "document_conflicts": (order_docs.order_document_conflicts, order_docs.ORDER_DOCUMENT_CONFLICTS_SQL),
+    "latest_employee_record": (employees.staff_latest_record, employees.STAFF_LATEST_RECORD_SQL),
+    "headcount_history": (staff.department_headcount_history, staff.HEADCOUNT_HISTORY_SQL),
 }
 
 
