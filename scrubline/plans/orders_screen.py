@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions import NULL_TOKENS, SCREEN_DATE_FORMATS, count_from_text, money, null_if_token, parse_date
 from scrubline.operators.quality import Rule, label_first_failure, split_on
+from scrubline.session import new_work_path
 from scrubline.sources.tables import read_table
 from scrubline.sources.writers import write
 
@@ -102,6 +103,24 @@ def orders_screen_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     return screen_reason_counts(orders_screen(spark, base))
 
 
+
+def orders_screen_written(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Screen ``<base>/web_orders`` into clean and reject Parquet folders, then count
+    the rows read back from those files per outcome.
+
+    Runs both writes when called. Each outcome is reported with the folder it
+    was read from (``clean`` or ``rejects``), so a row written to the wrong
+    side, or lost on the way, shows up against the in-memory counts.
+    """
+    folder = folder or new_work_path(spark, "web-orders-screened")
+    clean_path, rejects_path = f"{folder}/clean", f"{folder}/rejects"
+    write_screen(read_table(spark, base, "web_orders"), clean_path, rejects_path)
+    clean = spark.read.parquet(clean_path).select(F.lit("clean").alias("outcome"), F.lit("clean").alias("output"))
+    rejects = spark.read.parquet(rejects_path).select(
+        F.coalesce("reject_reason", F.lit("missing_reason")).alias("outcome"), F.lit("rejects").alias("output")
+    )
+    return clean.unionByName(rejects).groupBy("outcome", "output").agg(F.count(F.lit(1)).alias("rows"))
+
 def _screen_sql() -> str:
     from scrubline.plans import reference_sql as R
 
@@ -141,3 +160,8 @@ SCREENED_ORDERS_SQL = _screen_sql()
 SCREEN_REASON_COUNTS_SQL = f"""
 SELECT coalesce(reject_reason, 'clean') AS outcome, count(*) AS rows
 FROM ({SCREENED_ORDERS_SQL}) AS screened GROUP BY 1"""
+
+# DuckDB reference SQL: the per-outcome counts the written folders must hold.
+SCREEN_WRITTEN_COUNTS_SQL = f"""
+SELECT outcome, CASE WHEN outcome = 'clean' THEN 'clean' ELSE 'rejects' END AS output, rows
+FROM ({SCREEN_REASON_COUNTS_SQL}) AS counts"""

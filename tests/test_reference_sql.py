@@ -17,6 +17,7 @@ CASES = {
     "audit": (orders_audit.orders_audit, orders_audit.AUDIT_SQL),
     "screened_orders": (orders_screen.orders_screen, orders_screen.SCREENED_ORDERS_SQL),
     "screen_reason_counts": (orders_screen.orders_screen_reason_counts, orders_screen.SCREEN_REASON_COUNTS_SQL),
+    "screen_written": (orders_screen.orders_screen_written, orders_screen.SCREEN_WRITTEN_COUNTS_SQL),
     "duplicate_order_ids": (reports.duplicate_order_ids, reports.DUPLICATE_ORDER_IDS_SQL),
     "address_conflicts": (reports.order_address_conflicts, reports.ADDRESS_CONFLICTS_SQL),
     "near_duplicates": (reports.near_duplicate_orders, reports.NEAR_DUPLICATE_ORDERS_SQL),
