@@ -216,14 +216,25 @@ def shortest_double_text(x):
     return F.when(x.isNull(), F.lit(None)).otherwise(text)
 
 
-def tenth_of_whole_salary(salary):
-    """A tenth of the salary truncated to a whole number, in float arithmetic.
-
-    ``None``, NaN and infinite salaries give ``None`` rather than failing the task.
+def whole_salary_tenth_rule():
+    """The bonus rule as a plain Python function, built here so that Spark ships
+    its code to the Python workers by value: workers need only the standard
+    library, not this package.
     """
-    if salary is None or not math.isfinite(salary):
-        return None
-    return int(salary) * 0.1
+
+    def tenth_of_whole_salary(salary):
+        """A tenth of the salary truncated to a whole number, in float arithmetic.
+
+        ``None``, NaN and infinite salaries give ``None`` rather than failing the task.
+        """
+        if salary is None or not math.isfinite(salary):
+            return None
+        return int(salary) * 0.1
+
+    return tenth_of_whole_salary
+
+
+tenth_of_whole_salary = whole_salary_tenth_rule()
 
 
 def staff_bonus_udf(spark: SparkSession, base: str) -> DataFrame:
