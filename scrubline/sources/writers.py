@@ -46,9 +46,14 @@ def write(
 def write_partitioned(
     df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet", mode: str = "errorifexists"
 ) -> None:
-    """One ``col=value`` folder per value; rows of one value are gathered first so
-    each folder gets few files. NULL goes to the default partition folder."""
-    gathered = df.repartition(*[F.col(c) for c in partition_by])
+    """One ``col=value`` folder per value; NULL goes to the default partition folder.
+
+    Rows are shuffled on the partition columns with the ``rebalance`` hint, so
+    each folder gets few files, while adaptive execution splits the partition
+    of a value that holds a large share of the rows over several writer tasks
+    (that folder then gets a few more files) instead of one task writing it all.
+    """
+    gathered = df.hint("rebalance", *[F.col(c) for c in partition_by])
     write(gathered, path, fmt, mode, partition_by)
 
 

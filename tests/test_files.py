@@ -18,6 +18,7 @@ from scrubline.plans.employees import STAFF_RAW_COLUMNS
 from scrubline.plans.staff import STAFF_COLUMNS
 from scrubline.session import new_work_path
 from scrubline.sources.readers import parse_csv_column
+from scrubline.sources.writers import write_partitioned
 
 _INT = re.compile(r"[+-]?[0-9]+")
 _DOUBLE = re.compile(r"\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[dDfF]?\s*")
@@ -155,6 +156,27 @@ def test_partitioned_write_prunes_folders(spark, sf_dir, fmt):
     assert "PartitionFilters: [isnotnull(department_id" in plan or "PartitionFilters: [department_id" in plan
 
 
+def test_partitioned_write_splits_a_hot_value(spark):
+    # Made-up rows: department 7 holds half of them, so its folder must be
+    # written by several tasks, while every row still comes back once.
+    rows = [(i, 7 if i % 2 == 0 else i % 5, f"name {i}") for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, dept int, name string").repartition(8)
+    target = new_work_path(spark, "test-hot-partition")
+    keys = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.enabled")
+    saved = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set(keys[0], "4k")
+    spark.conf.set(keys[1], "false")
+    try:
+        write_partitioned(df, target, ["dept"])
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    hot = [f for f in os.listdir(os.path.join(target, "dept=7")) if f.startswith("part-")]
+    assert len(hot) > 1
+    back = spark.read.parquet(target).select("id", "dept", "name")
+    assert_same_rows(rows_of(back), [tuple(r) for r in rows])
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
 def test_compact_write_replaces_output_with_n_files(spark, sf_dir, fmt):
     target = new_work_path(spark, f"test-compact-{fmt}")
