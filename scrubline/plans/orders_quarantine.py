@@ -51,16 +51,27 @@ def orders_quarantine(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> Da
 def quality_counts(raw: DataFrame, marked: DataFrame) -> DataFrame:
     """rows_in, duplicates_removed, rows_out and rows_held of one run, in one row.
 
-    Two global aggregations (each partial per task) joined as single rows,
-    instead of a separate ``count()`` action per number.
+    Each input is reduced by one global aggregation (partial per task) to a
+    single row with zeros in the other's columns; the two rows are unioned and
+    summed, instead of running a separate ``count()`` action per number.
     """
-    rows_in = raw.agg(F.count(F.lit(1)).alias("rows_in"))
+    zero = F.lit(0).cast("bigint")
+    rows_in = raw.agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        zero.alias("rows_distinct"),
+        zero.alias("rows_out"),
+        zero.alias("rows_held"),
+    )
     split = marked.agg(
+        zero.alias("rows_in"),
         F.count(F.lit(1)).alias("rows_distinct"),
         F.count_if(~F.col("held")).alias("rows_out"),
         F.count_if(F.col("held")).alias("rows_held"),
     )
-    return rows_in.crossJoin(split).select(
+    totals = rows_in.unionByName(split).agg(
+        *(F.sum(c).alias(c) for c in ("rows_in", "rows_distinct", "rows_out", "rows_held"))
+    )
+    return totals.select(
         "rows_in",
         (F.col("rows_in") - F.col("rows_distinct")).alias("duplicates_removed"),
         "rows_out",
