@@ -7,10 +7,18 @@ each task before anything shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions import NULL_TOKENS, ORDER_DATE_FORMATS, null_if_token, parse_date, parse_date_or_epoch
+from scrubline.functions import (
+    NULL_TOKENS,
+    ORDER_DATE_FORMATS,
+    SHIP_DATE_FORMATS,
+    epoch_seconds_to_date,
+    null_if_token,
+    parse_date,
+    parse_date_or_epoch,
+)
 from scrubline.operators.dedupe import count_copies, duplicate_keys, rows_of_conflicting_keys
 from scrubline.operators.distribution import cluster_by_key, partition_profile
 from scrubline.operators.profile import text_null_profile
@@ -70,6 +78,48 @@ def order_dates_epoch(spark: SparkSession, base: str) -> DataFrame:
     return feed.select("OrderID", "OrderDate", parse_date_or_epoch("OrderDate").alias("order_day"))
 
 
+
+# Date columns of the raw feed and the formats the cleaning jobs accept for each, in the order tried.
+DATE_COLUMN_FORMATS = {"OrderDate": ORDER_DATE_FORMATS, "ShipDate": SHIP_DATE_FORMATS}
+
+
+def date_outcome(c: Column, formats) -> Column:
+    """``missing`` for NULL or blank text, else the first format that parses it,
+    else ``epoch_seconds`` for digit text that is a Unix time, else ``unparsed``."""
+    outcome = F.when(c.isNull() | (F.trim(c) == ""), F.lit("missing"))
+    for fmt in formats:
+        outcome = outcome.when(F.try_to_date(c, fmt).isNotNull(), F.lit(fmt))
+    return outcome.when(epoch_seconds_to_date(c).isNotNull(), F.lit("epoch_seconds")).otherwise(F.lit("unparsed"))
+
+
+def order_date_format_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per raw date column and outcome: rows and the smallest example text.
+
+    Shows which spellings the feed really carries before date rules are
+    chosen: how many values each accepted format takes first, how many only
+    read as epoch seconds, and how many no rule reads. Every raw row counts,
+    copies included. Both columns are stacked from one scan and counted with
+    a partial aggregation over a handful of groups.
+    """
+    feed = _feed(spark, base)
+    stacked = feed.select(
+        F.inline(
+            F.array(
+                *(
+                    F.struct(
+                        F.lit(name).alias("column"),
+                        F.col(name).alias("text"),
+                        date_outcome(F.col(name), formats).alias("outcome"),
+                    )
+                    for name, formats in DATE_COLUMN_FORMATS.items()
+                )
+            )
+        )
+    )
+    return stacked.groupBy("column", "outcome").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("text").alias("example")
+    )
+
 def late_order_rows(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
     """Rows that landed more than ``days`` after their order date."""
     feed = _feed(spark, base)
@@ -353,3 +403,27 @@ CUSTOMER_EMAIL_CONFLICTS_SQL = f"""
 WITH e AS (SELECT CustomerID, lower({R.null_token_sql("trim(Email)", NULL_TOKENS)}) AS email FROM order_feed)
 SELECT CustomerID, count(DISTINCT email) AS emails, count(email) AS rows
 FROM e GROUP BY CustomerID HAVING count(DISTINCT email) > 1"""
+
+
+def _date_outcome_sql(col: str, formats) -> str:
+    whens = " ".join(
+        f"WHEN regexp_full_match({col}, '{R.DATE_SHAPES[f][0]}') "
+        f"AND try_strptime({col}, '{R.DATE_SHAPES[f][1]}') IS NOT NULL THEN '{f}'"
+        for f in formats
+    )
+    epoch = (
+        f"regexp_full_match({col}, '[0-9]+') "
+        f"AND floor(TRY_CAST({col} AS DECIMAL(38,0)) / 86400) <= 2932896"
+    )
+    return (
+        f"CASE WHEN {col} IS NULL OR trim({col}) = '' THEN 'missing' {whens} "
+        f"WHEN {epoch} THEN 'epoch_seconds' ELSE 'unparsed' END"
+    )
+
+
+# DuckDB reference SQL: rows and smallest example per date column and parse outcome.
+DATE_FORMAT_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column, {_date_outcome_sql(name, formats)} AS outcome, "
+    f"count(*) AS rows, min({name}) AS example FROM order_feed GROUP BY 2"
+    for name, formats in DATE_COLUMN_FORMATS.items()
+)
