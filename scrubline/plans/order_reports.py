@@ -304,6 +304,57 @@ def customer_email_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return per_customer.where(F.col("emails") > 1)
 
 
+
+def customer_latest_contact(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer: the most recently landed usable email and shipping address.
+
+    Text is trimmed and null tokens count as missing; emails are lower-cased.
+    The address fields (street, city, country, postal code) come together from
+    the latest row that has a street. On equal arrival times the larger text
+    wins, so the choice is the same on every run. ``rows`` and
+    ``last_received`` cover all of the customer's rows, copies included.
+
+    Each choice is a ``max`` over a struct led by the arrival time, which is
+    combined inside each task before the shuffle on the customer, so a
+    customer with a third of all rows never gathers them in one place.
+    """
+    def clean(c: str) -> Column:
+        return null_if_token(F.trim(c), NULL_TOKENS)
+
+    email = F.lower(clean("Email"))
+    street = clean("ShippingAddress")
+    latest_email = F.max(F.when(email.isNotNull(), F.struct(F.col("received_at").alias("at"), email.alias("v"))))
+    latest_address = F.max(
+        F.when(
+            street.isNotNull(),
+            F.struct(
+                F.col("received_at").alias("at"),
+                street.alias("street"),
+                clean("City").alias("city"),
+                clean("Country").alias("country"),
+                clean("PostalCode").alias("postal"),
+            ),
+        )
+    )
+    per_customer = _feed(spark, base).groupBy("CustomerID").agg(
+        latest_email.alias("e"),
+        latest_address.alias("a"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max("received_at").alias("last_received"),
+    )
+    return per_customer.select(
+        "CustomerID",
+        F.col("e.v").alias("Email"),
+        F.col("e.at").alias("email_received_at"),
+        F.col("a.street").alias("ShippingAddress"),
+        F.col("a.city").alias("City"),
+        F.col("a.country").alias("Country"),
+        F.col("a.postal").alias("PostalCode"),
+        F.col("a.at").alias("address_received_at"),
+        "rows",
+        "last_received",
+    )
+
 # DuckDB reference SQL for the reports above (default parameters).
 _RAW = ", ".join(RAW_ORDER_COLUMNS)
 
@@ -427,3 +478,31 @@ DATE_FORMAT_PROFILE_SQL = "\nUNION ALL\n".join(
     f"count(*) AS rows, min({name}) AS example FROM order_feed GROUP BY 2"
     for name, formats in DATE_COLUMN_FORMATS.items()
 )
+
+
+def _customer_latest_contact_sql() -> str:
+    def clean(c: str) -> str:
+        return R.null_token_sql(f"trim({c})", NULL_TOKENS)
+
+    return f"""
+WITH f AS (
+  SELECT CustomerID, received_at, lower({clean("Email")}) AS email, {clean("ShippingAddress")} AS street,
+    {clean("City")} AS city, {clean("Country")} AS country, {clean("PostalCode")} AS postal
+  FROM order_feed),
+c AS (SELECT CustomerID, count(*) AS rows, max(received_at) AS last_received FROM f GROUP BY CustomerID),
+e AS (
+  SELECT CustomerID, email, received_at AS email_received_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY received_at DESC, email DESC) AS rn
+    FROM f WHERE email IS NOT NULL) AS ranked WHERE rn = 1),
+a AS (
+  SELECT CustomerID, street, city, country, postal, received_at AS address_received_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY received_at DESC, street DESC,
+      city DESC NULLS LAST, country DESC NULLS LAST, postal DESC NULLS LAST) AS rn
+    FROM f WHERE street IS NOT NULL) AS ranked WHERE rn = 1)
+SELECT c.CustomerID, e.email AS Email, e.email_received_at, a.street AS ShippingAddress, a.city AS City,
+  a.country AS Country, a.postal AS PostalCode, a.address_received_at, c.rows, c.last_received
+FROM c LEFT JOIN e ON c.CustomerID = e.CustomerID LEFT JOIN a ON c.CustomerID = a.CustomerID"""
+
+
+# DuckDB reference SQL: per customer, the latest usable email and address by arrival.
+CUSTOMER_LATEST_CONTACT_SQL = _customer_latest_contact_sql()

@@ -34,6 +34,7 @@ CASES = {
     "web_dedupe": (reports.web_orders_exact_dedupe, reports.WEB_ORDERS_EXACT_DEDUPE_SQL),
     "product_name_variants": (reports.product_name_variants, reports.PRODUCT_NAME_VARIANTS_SQL),
     "customer_email_conflicts": (reports.customer_email_conflicts, reports.CUSTOMER_EMAIL_CONFLICTS_SQL),
+    "customer_latest_contact": (reports.customer_latest_contact, reports.CUSTOMER_LATEST_CONTACT_SQL),
     "clean_employees": (employees.employees_clean, employees.CLEAN_EMPLOYEES_SQL),
     "employee_rejects": (employees.employees_rejects, employees.EMPLOYEE_REJECTS_SQL),
     "salary_values": (employees.salary_phrases_parse, employees.SALARY_VALUES_SQL),
