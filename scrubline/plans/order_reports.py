@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scrubline.functions import (
     NULL_TOKENS,
     ORDER_DATE_FORMATS,
+    SCREEN_DATE_FORMATS,
     SHIP_DATE_FORMATS,
     epoch_seconds_to_date,
     null_if_token,
@@ -81,6 +82,8 @@ def order_dates_epoch(spark: SparkSession, base: str) -> DataFrame:
 
 # Date columns of the raw feed and the formats the cleaning jobs accept for each, in the order tried.
 DATE_COLUMN_FORMATS = {"OrderDate": ORDER_DATE_FORMATS, "ShipDate": SHIP_DATE_FORMATS}
+# Web-order date columns and the screen's formats, in the order tried.
+WEB_DATE_COLUMN_FORMATS = {"OrderDate": SCREEN_DATE_FORMATS, "ShipDate": SCREEN_DATE_FORMATS}
 
 
 def date_outcome(c: Column, formats) -> Column:
@@ -92,17 +95,16 @@ def date_outcome(c: Column, formats) -> Column:
     return outcome.when(epoch_seconds_to_date(c).isNotNull(), F.lit("epoch_seconds")).otherwise(F.lit("unparsed"))
 
 
-def order_date_format_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Per raw date column and outcome: rows and the smallest example text.
+def date_format_profile(df: DataFrame, column_formats: dict) -> DataFrame:
+    """Per date column and outcome: rows and the smallest example text.
 
-    Shows which spellings the feed really carries before date rules are
+    Shows which spellings the data really carries before date rules are
     chosen: how many values each accepted format takes first, how many only
-    read as epoch seconds, and how many no rule reads. Every raw row counts,
-    copies included. Both columns are stacked from one scan and counted with
-    a partial aggregation over a handful of groups.
+    read as epoch seconds, and how many no rule reads. Every row counts,
+    copies included. All columns are stacked from one scan and counted with a
+    partial aggregation over a handful of groups.
     """
-    feed = _feed(spark, base)
-    stacked = feed.select(
+    stacked = df.select(
         F.inline(
             F.array(
                 *(
@@ -111,7 +113,7 @@ def order_date_format_profile(spark: SparkSession, base: str) -> DataFrame:
                         F.col(name).alias("text"),
                         date_outcome(F.col(name), formats).alias("outcome"),
                     )
-                    for name, formats in DATE_COLUMN_FORMATS.items()
+                    for name, formats in column_formats.items()
                 )
             )
         )
@@ -120,6 +122,18 @@ def order_date_format_profile(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.min("text").alias("example")
     )
 
+
+def order_date_format_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Date spellings of the raw order feed under the flagging job's formats."""
+    return date_format_profile(_feed(spark, base), DATE_COLUMN_FORMATS)
+
+
+def web_orders_date_format_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Date spellings of the web orders under the screen's formats (day-first before
+    month-first), to see how many screen rejects come from date text."""
+    web = read_table(spark, base, "web_orders").select(*WEB_ORDER_COLUMNS)
+    return date_format_profile(web, WEB_DATE_COLUMN_FORMATS)
+
 def late_order_rows(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
     """Rows that landed more than ``days`` after their order date."""
     feed = _feed(spark, base)
@@ -472,12 +486,17 @@ def _date_outcome_sql(col: str, formats) -> str:
     )
 
 
+def _date_format_profile_sql(table: str, column_formats: dict) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS column, {_date_outcome_sql(name, formats)} AS outcome, "
+        f"count(*) AS rows, min({name}) AS example FROM {table} GROUP BY 2"
+        for name, formats in column_formats.items()
+    )
+
+
 # DuckDB reference SQL: rows and smallest example per date column and parse outcome.
-DATE_FORMAT_PROFILE_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS column, {_date_outcome_sql(name, formats)} AS outcome, "
-    f"count(*) AS rows, min({name}) AS example FROM order_feed GROUP BY 2"
-    for name, formats in DATE_COLUMN_FORMATS.items()
-)
+DATE_FORMAT_PROFILE_SQL = _date_format_profile_sql("order_feed", DATE_COLUMN_FORMATS)
+WEB_DATE_FORMAT_PROFILE_SQL = _date_format_profile_sql("web_orders", WEB_DATE_COLUMN_FORMATS)
 
 
 def _customer_latest_contact_sql() -> str:

@@ -24,6 +24,7 @@ CASES = {
     "null_profile": (reports.order_feed_null_profile, reports.FEED_NULL_PROFILE_SQL),
     "dates_epoch": (reports.order_dates_epoch, reports.ORDER_DATES_EPOCH_SQL),
     "date_format_profile": (reports.order_date_format_profile, reports.DATE_FORMAT_PROFILE_SQL),
+    "web_date_format_profile": (reports.web_orders_date_format_profile, reports.WEB_DATE_FORMAT_PROFILE_SQL),
     "late_rows": (reports.late_order_rows, reports.LATE_ORDER_ROWS_SQL),
     "customer_quality": (reports.customer_quality_summary, reports.CUSTOMER_QUALITY_SUMMARY_SQL),
     "daily_quality": (reports.daily_quality_report, reports.DAILY_QUALITY_REPORT_SQL),
