@@ -183,12 +183,14 @@ def group_by_fingerprint(marked: DataFrame, max_bits: int) -> DataFrame:
     fingerprint are one node of the graph, so copies cost nothing beyond an aggregation.
     """
     nodes = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
-    groups = connected_components(linked_fingerprints(nodes.select("fingerprint"), max_bits))
-    nodes = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
+    groups = connected_components(linked_fingerprints(nodes.select("fingerprint"), max_bits)).checkpoint()
+    linked = nodes.join(groups, nodes["fingerprint"] == groups["node"]).select("node", "component", "first_id")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    linked = groups.join(smallest, "component").select("node", "smallest")
+    nodes = nodes.join(linked, nodes["fingerprint"] == linked["node"], "left").select(
+        "fingerprint", F.coalesce("smallest", "first_id").alias("component")
     )
-    roots = nodes.groupBy("root").agg(F.min("first_id").alias("component"))
-    return marked.join(nodes.join(roots, "root").select("fingerprint", "component"), "fingerprint")
+    return marked.join(nodes, "fingerprint")
 
 
 def simhash_components(
