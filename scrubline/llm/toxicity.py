@@ -22,7 +22,9 @@ from scrubline.session import shared_dir
 from scrubline.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
-BEGINNINGS = (4, 5, 6, 8)
+BEGINNINGS = (4, 5, 6, 7, 8)
+#: A feature beside the beginnings: the text's length in parts of so many characters.
+LENGTH, LENGTH_UNIT = "", 200
 #: Features, and labelled rows to fit on, at most.
 FEATURES = 600
 LABELLED_ROWS = 12_000
@@ -43,17 +45,19 @@ class SeverityModel:
     finder: ahocorasick.Automaton = field(init=False, default=None, repr=False)
 
     def counts(self, text: str | None) -> Counter:
-        """How many words of a whole text begin with each feature."""
+        """How many words of a whole text begin with each feature, and its length."""
         if self.finder is None:
             self.finder = ahocorasick.Automaton()
             for feature in self.weights:
-                self.finder.add_word(feature, feature)
+                if feature != LENGTH:
+                    self.finder.add_word(feature, feature)
             self.finder.make_automaton()
-        if not text or not self.weights:
+        if not text or not len(self.finder):
             return Counter()
         text = text.lower()
         found = ((end - len(feature), feature) for end, feature in self.finder.iter(text))
-        return Counter(feature for before, feature in found if before < 0 or not text[before].isalpha())
+        counts = Counter(feature for before, feature in found if before < 0 or not text[before].isalpha())
+        return counts + Counter({LENGTH: len(text) // LENGTH_UNIT})
 
     def at_least(self, text: str | None) -> np.ndarray:
         """The probabilities that a text has at least grade 1, 2 and so on."""
@@ -125,7 +129,7 @@ def fit_severity(labelled: DataFrame) -> SeverityModel:
     """
     shared_dir(labelled.sparkSession)
     picked = labelled.select("text", F.col("label").alias("toxic")).checkpoint()
-    features = telling_beginnings(picked)
+    features = [LENGTH, *telling_beginnings(picked)]
     model = SeverityModel(dict.fromkeys(features, 0.0), np.array([np.inf] * (GRADES - 1)))
     place = {feature: i for i, feature in enumerate(features)}
 
@@ -135,12 +139,12 @@ def fit_severity(labelled: DataFrame) -> SeverityModel:
 
     found = picked.select(sparse("text").alias("counts"), "toxic").collect()
     toxic = np.array([row["toxic"] for row in found], dtype=bool)
-    if not features or toxic.all() or not toxic.any():
+    if len(features) == 1 or toxic.all() or not toxic.any():
         return model
     x = np.zeros((len(found), len(features)))
     for i, row in enumerate(found):
         x[i, list(row["counts"])] = list(row["counts"].values())
-    words = x.sum(1)
+    words = x[:, 1:].sum(1)
     grades = np.where(toxic, 1 + np.searchsorted(np.quantile(words[toxic], [1 / 3, 2 / 3]), words), 0)
     weights, thresholds = fit_ordinal(np.log1p(x), grades)
     chance = sigmoid(np.log1p(x) @ weights - thresholds[0])

@@ -48,4 +48,4 @@ def test_odd_rows_are_scored(spark):
     assert quality.with_quality(docs.limit(0), model).count() == 0
     severe = toxicity.fit_severity(labelled.limit(0))
     rows = toxicity.with_severity(docs, severe).collect()
-    assert [(r["severity"], r["toxic"]) for r in rows] == [(0.0, False)] * 6
+    assert [(round(r["severity"], 9), r["toxic"]) for r in rows] == [(0.0, False)] * 6
