@@ -22,8 +22,8 @@ def trim_spaces(c: Column | str) -> Column:
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove surrounding white space of any kind (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove surrounding white space of any kind (also no-break spaces)."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def null_if_token(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:

@@ -17,8 +17,14 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text parses as one JSON object (surrounding white space allowed)."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    """True when the text parses as one JSON object (surrounding white space allowed).
+
+    Spark's JSON functions stop reading after the first value, so the text is also read as
+    the content of an array: anything after the object makes it malformed or longer.
+    """
+    text = _col(c)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & F.try_parse_json(text).isNotNull(), F.lit(False))
 
 
 def parse_json(c: Column | str, schema: str = ORDER_DOC_SCHEMA) -> Column:

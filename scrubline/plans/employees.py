@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scrubline.functions import BIRTH_DATE_FORMATS, ISO_DATE, number_phrase_value, parse_date, recode, title_case
 from scrubline.operators.quality import Rule, label_first_failure, matches
 from scrubline.sources.tables import read_table
+from scrubline.sources.writers import stored
 
 STAFF_RAW_COLUMNS = (
     "EmployeeID", "FullName", "Gender", "DateOfBirth", "JoiningDate", "ExitDate",
@@ -22,7 +23,7 @@ STAFF_RAW_COLUMNS = (
     "EmploymentStatus", "Country",
 )
 # A valid name: runs of ASCII letters joined by one whitespace, hyphen or apostrophe.
-NAME_PATTERN = r"^[a-zA-Z]+(?:[\s\-'][a-zA-Z]+)*$"
+NAME_PATTERN = r"^[a-zA-Z]+(?:[\s\-'][a-zA-Z]+)*\z"
 # Joining-date text that marks a placeholder export value.
 BLOCKED_JOINING_DATE = "invalid_date"
 # Gender spellings mapped to single letters; anything else becomes NULL.
@@ -72,8 +73,12 @@ def kept_employees(raw: DataFrame) -> DataFrame:
 
 
 def clean_employees(raw: DataFrame) -> DataFrame:
-    """Kept rows, normalised, ordered by EmployeeID (a range-partitioned global sort)."""
-    return kept_employees(raw).orderBy("EmployeeID")
+    """Kept rows, normalised, ordered by EmployeeID (a range-partitioned global sort).
+
+    The other columns break ties, so the rows of a repeated id can be spread over tasks.
+    """
+    kept = kept_employees(raw)
+    return kept.orderBy("EmployeeID", *(c for c in kept.columns if c != "EmployeeID"))
 
 
 def employee_rejects(raw: DataFrame) -> DataFrame:
@@ -87,7 +92,8 @@ def employees_clean(spark: SparkSession, base: str) -> DataFrame:
 
 
 def employees_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return employee_rejects(read_table(spark, base, "staff_raw"))
+    """The dropped employee rows, from the quarantine table they are written to."""
+    return stored(employee_rejects(read_table(spark, base, "staff_raw")), "employee-rejects")
 
 
 def salary_phrases_parse(spark: SparkSession, base: str) -> DataFrame:
@@ -170,10 +176,9 @@ def staff_latest_record(spark: SparkSession, base: str) -> DataFrame:
     return latest_employee_records(read_table(spark, base, "staff_raw").select(*STAFF_RAW_COLUMNS))
 
 def _number_phrase_sql(col: str) -> str:
-    from scrubline.functions.numbers import SCALE_WORDS, TENS_WORDS, UNIT_WORDS
+    from scrubline.functions.numbers import NUMBER_WORDS, SCALE_WORDS
 
-    adds = " ".join(f"WHEN '{w}' THEN {i}" for i, w in enumerate(UNIT_WORDS))
-    adds += " " + " ".join(f"WHEN '{w}' THEN {10 * (i + 2)}" for i, w in enumerate(TENS_WORDS))
+    adds = " ".join(f"WHEN '{w}' THEN {v}" for w, v in NUMBER_WORDS.items())
     scales = " ".join(f"WHEN '{w}' THEN {v}" for w, v in SCALE_WORDS.items())
     text = f"regexp_replace(lower({col}), '^\\s+|\\s+$', '', 'g')"
     step = (

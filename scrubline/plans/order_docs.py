@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scrubline.operators.nested import ORDER_DOC_SCHEMA, flatten_order_docs, is_json_object, parse_json
 from scrubline.plans.orders_flag import RAW_ORDER_COLUMNS
 from scrubline.sources.tables import read_table
+from scrubline.sources.writers import stored
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -28,7 +29,7 @@ def parse_order_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def flatten_order_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """One row per line item x contact of every line, repeated lines included."""
-    return flatten_order_docs(parse_order_lines(lines.select(value), value))
+    return flatten_order_docs(parse_order_lines(lines.select(value).where(is_json_object(value)), value))
 
 
 def order_json_flatten(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +46,8 @@ def bad_order_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def order_json_bad_lines(spark: SparkSession, base: str) -> DataFrame:
-    return bad_order_lines(_lines(spark, base)).select("value", "received_at", "reason")
+    """The lines that can't be parsed, from the quarantine table they are written to."""
+    return stored(bad_order_lines(_lines(spark, base)).select("value", "received_at", "reason"), "bad-order-lines")
 
 
 def _well_formed_distinct_docs(spark: SparkSession, base: str) -> DataFrame:
@@ -147,7 +149,7 @@ def order_document_conflicts(spark: SparkSession, base: str) -> DataFrame:
         F.trim("CustomerID").alias("customer_id"),
         F.lit(0).alias("doc_line"),
         F.lit(True).alias("in_feed"),
-        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
     )
     pairs = docs.unionByName(feed).groupBy("order_id", "customer_id").agg(
         F.sum("doc_line").alias("documents"),

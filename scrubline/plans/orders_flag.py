@@ -80,14 +80,14 @@ def as_of_date(as_of: str | dt.date | Column | None) -> Column:
 def replaced_discount(raw: Column) -> Column:
     """Discount tokens become 0 and values over 100 become 10; SQL NULL stays NULL."""
     tokens = ("NULL", "null", "", "NaN", "N/A")
-    value = F.when(raw.isin(list(tokens)), F.lit(0)).otherwise(raw.try_cast("decimal(10,2)"))
-    return F.when(value > 100, F.lit(10)).otherwise(value).cast("decimal(10,2)")
+    value = F.when(raw.isin(list(tokens)), F.lit(0)).otherwise(raw.try_cast("decimal(38,18)"))
+    return F.when(value > 100, F.lit(10)).otherwise(value).try_cast("decimal(10,2)")
 
 
 def clamped_discount(raw: Column) -> Column:
     """Discount tokens become 0, then values are clamped to 0..100; SQL NULL stays NULL."""
     tokens = ("NULL", "null", "", "NaN", "N/A")
-    value = F.when(raw.isin(list(tokens)), F.lit(0)).otherwise(raw.try_cast("decimal(10,2)"))
+    value = F.when(raw.isin(list(tokens)), F.lit(0)).otherwise(raw.try_cast("decimal(38,18)"))
     return clamp(value, 0, 100).cast("decimal(10,2)")
 
 
@@ -155,7 +155,7 @@ def _flagged_orders_sql(discount: str) -> str:
     from scrubline.plans import reference_sql as R
 
     tokens = R.tokens_sql(("NULL", "null", "", "NaN", "N/A"))
-    raw_disc = f"CASE WHEN Discount IN {tokens} THEN 0 ELSE TRY_CAST(Discount AS DECIMAL(10,2)) END"
+    raw_disc = f"CASE WHEN Discount IN {tokens} THEN 0 ELSE TRY_CAST(Discount AS DECIMAL(38,18)) END"
     if discount == "replace":
         disc = f"CAST(CASE WHEN ({raw_disc}) > 100 THEN 10 ELSE ({raw_disc}) END AS DECIMAL(10,2))"
     else:

@@ -20,7 +20,8 @@ from scrubline.plans.orders_flag import (
     flag_orders,
 )
 from scrubline.sources.tables import read_table
-from scrubline.sources.writers import write_compacted
+from scrubline.session import new_work_path
+from scrubline.sources.writers import folder_exists, write_compacted
 
 
 def held_condition():
@@ -106,6 +107,8 @@ def write_quarantine(
 ) -> QuarantineRun:
     """Write clean rows (replacing the folder) and held rows only if any exist.
 
+    A quarantine folder of an earlier run is emptied when nothing is held.
+
     The marked rows are persisted for the two writes and the one-row count,
     then released; a lost executor only costs recomputing its blocks from the
     source. A rerun replaces both folders, so it leaves what one run leaves.
@@ -116,7 +119,7 @@ def write_quarantine(
         counts = quality_counts(raw, marked).first()
         clean, held = split_on_flag(marked, "held")
         write_compacted(clean.drop("held"), clean_path, files, fmt)
-        if counts["rows_held"] > 0:
+        if counts["rows_held"] > 0 or folder_exists(raw.sparkSession, held_path):
             write_compacted(held.drop("held"), held_path, files, fmt)
     finally:
         marked.unpersist()
@@ -130,6 +133,21 @@ def write_quarantine(
     )
 
 
+def orders_quarantine_stored(
+    spark: SparkSession, base: str, folder: str | None = None, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Write the clean and the held rows of ``<base>/order_feed`` to two folders and return the rows of both.
+
+    ``folder`` holds them and defaults to a new one under the session's shared folder.
+    """
+    folder = folder or new_work_path(spark, "orders-quarantine")
+    run = write_quarantine(read_table(spark, base, "order_feed"), f"{folder}/clean", f"{folder}/held", as_of)
+    rows = spark.read.parquet(run.clean_path).withColumn("held", F.lit(False))
+    if run.held_path:
+        rows = rows.unionByName(spark.read.parquet(run.held_path).withColumn("held", F.lit(True)))
+    return rows
+
+
 # DuckDB reference SQL: every flagged row (clamped discount) with ``held``.
 QUARANTINE_MARKED_SQL = f"""
 SELECT *, coalesce(Status = 'FAIL' OR Shipping_Status <> 'PASS' OR address_missing_flag

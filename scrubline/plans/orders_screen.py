@@ -35,7 +35,7 @@ def screen_rules(raw_quantity, q, discount) -> list[Rule]:
     return [
         Rule("blocklisted_quantity", ~F.lower(F.trim(raw_quantity)).isin(list(BLOCKED_QUANTITIES))
              | raw_quantity.isNull()),
-        Rule("quantity_out_of_range", q.isNotNull() & (F.abs(q) < MAX_QUANTITY)),
+        Rule("quantity_out_of_range", q.between(1 - MAX_QUANTITY, MAX_QUANTITY - 1)),
         Rule("discount_out_of_range", discount.isNotNull() & discount.between(0, 100)),
         Rule("ship_date_invalid", od.isNotNull() & sd.isNotNull() & (sd >= od)),
         Rule("ship_lag_too_long", F.datediff(sd, od) < MAX_SHIP_LAG_DAYS),
@@ -54,20 +54,21 @@ def screen_orders(raw: DataFrame) -> DataFrame:
     nulled = trimmed.withColumns({c: null_if_token(c, NULL_TOKENS) for c in WEB_ORDER_COLUMNS})
     raw_quantity = nulled["Quantity"]
     q = count_from_text(raw_quantity)
-    discount = F.coalesce(F.col("Discount"), F.lit("0")).try_cast("decimal(10,2)")
+    discount = F.coalesce(F.col("Discount"), F.lit("0")).try_cast("decimal(38,18)")
     typed = nulled.withColumns(
         {
             "OrderDate": parse_date("OrderDate", SCREEN_DATE_FORMATS),
             "ShipDate": parse_date("ShipDate", SCREEN_DATE_FORMATS),
             "__raw_quantity": raw_quantity,
             "__q": q,
-            "Quantity": F.abs(q),
+            "__discount": discount,
+            "Quantity": F.abs(q.cast("bigint")).try_cast("int"),
             "UnitPrice": F.abs(money("UnitPrice", "double")),
-            "Discount": discount,
+            "Discount": discount.try_cast("decimal(10,2)"),
         }
     )
     labelled = label_first_failure(
-        typed, screen_rules(F.col("__raw_quantity"), F.col("__q"), F.col("Discount"))
+        typed, screen_rules(F.col("__raw_quantity"), F.col("__q"), F.col("__discount"))
     )
     return labelled.select(*WEB_ORDER_COLUMNS, "reject_reason")
 
@@ -92,6 +93,17 @@ def write_screen(raw: DataFrame, clean_path: str, rejects_path: str, fmt: str =
         labelled.unpersist()
 
 
+def orders_screen_stored(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Screen ``<base>/web_orders`` into a clean and a reject table, and return the rows of both.
+
+    The folder defaults to a new one under the session's shared folder.
+    """
+    folder = folder or new_work_path(spark, "web-orders")
+    write_screen(read_table(spark, base, "web_orders"), f"{folder}/clean", f"{folder}/rejects")
+    clean = spark.read.parquet(f"{folder}/clean").withColumn("reject_reason", F.lit(None).cast("string"))
+    return clean.unionByName(spark.read.parquet(f"{folder}/rejects"))
+
+
 def screen_reason_counts(screened: DataFrame) -> DataFrame:
     """Rows per outcome; clean rows are reported as ``clean``."""
     return screened.groupBy(F.coalesce("reject_reason", F.lit("clean")).alias("outcome")).agg(
@@ -138,11 +150,11 @@ typed AS (
   SELECT *, {R.date_sql("OrderDate", SCREEN_DATE_FORMATS)} AS od,
     {R.date_sql("ShipDate", SCREEN_DATE_FORMATS)} AS sd,
     {R.count_word_sql("Quantity")} AS q,
-    TRY_CAST(coalesce(Discount, '0') AS DECIMAL(10,2)) AS disc,
+    TRY_CAST(coalesce(Discount, '0') AS DECIMAL(38,18)) AS disc,
     abs({R.money_double_sql("UnitPrice")}) AS price
   FROM nulled)
 SELECT OrderID, CustomerName, Email, od AS OrderDate, sd AS ShipDate, CAST(abs(q) AS INTEGER) AS Quantity,
-  price AS UnitPrice, disc AS Discount, ShippingAddress, PostalCode, OrderStatus,
+  price AS UnitPrice, TRY_CAST(disc AS DECIMAL(10,2)) AS Discount, ShippingAddress, PostalCode, OrderStatus,
   CASE WHEN lower(trim(Quantity)) IN ('abc', 'xyz', 'test') THEN 'blocklisted_quantity'
        WHEN q IS NULL OR abs(q) >= {MAX_QUANTITY} THEN 'quantity_out_of_range'
        WHEN disc IS NULL OR disc < 0 OR disc > 100 THEN 'discount_out_of_range'

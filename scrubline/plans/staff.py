@@ -197,7 +197,7 @@ def staff_bonus(spark: SparkSession, base: str) -> DataFrame:
     decimal that reads back as that double, with at least one digit after the point.
     """
     staff = _staff(spark, base)
-    product = F.col("salary").cast("bigint").cast("double") * F.lit(0.1)
+    product = F.col("salary").try_cast("bigint").cast("double") * F.lit(0.1)
     return staff.select(
         "employee_id",
         "salary",
@@ -209,11 +209,12 @@ def staff_bonus(spark: SparkSession, base: str) -> DataFrame:
 def shortest_double_text(x):
     """Shortest round-trip decimal text of a double, with a ``.0`` for whole numbers.
 
-    Spark's double-to-string cast already gives the shortest round-trip digits;
-    only its exponent form differs from Python's for very large or small values.
+    Spark's cast gives the shortest digits, but in exponent form from ten million on
+    (``1.0E7``); those values are written out.
     """
     text = x.cast("string")
-    return F.when(x.isNull(), F.lit(None)).otherwise(text)
+    written_out = F.regexp_replace(x.try_cast("decimal(38,10)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(written_out, text)).otherwise(text)
 
 
 def whole_salary_tenth_rule():

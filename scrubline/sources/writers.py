@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.session import new_work_path
+
 _CSV_KEEP_TEXT = {
     "header": True,
     "ignoreLeadingWhiteSpace": False,
@@ -43,6 +45,19 @@ def write(
     writer.save(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write rows to a new Parquet table under the session's shared folder and return that table."""
+    path = new_work_path(df.sparkSession, label)
+    write(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True if a folder exists in whatever file system its path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def write_partitioned(
     df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet", mode: str = "errorifexists"
 ) -> None:

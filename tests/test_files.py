@@ -21,7 +21,7 @@ from scrubline.sources.readers import parse_csv_column
 from scrubline.sources.writers import write_partitioned
 
 _INT = re.compile(r"[+-]?[0-9]+")
-_DOUBLE = re.compile(r"\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[dDfF]?\s*")
+_DOUBLE = re.compile(r"\s*[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[dDfF]?\s*")  # Spark's CSV parser takes Java's suffixes
 
 
 def _valid(kind: str, text: str) -> bool:
