@@ -4,24 +4,20 @@ daily counts over order files landing in a folder.
 Exact copies are removed by the stream's own de-duplication state, which
 remembers every distinct row, so a copy is dropped however late it lands.
 
-Flags that depend on all rows of an OrderID (``Status``) can change when a
-repeat lands much later, which an append-only sink cannot express. The
-flagging jobs therefore run each micro-batch through ``foreachBatch``:
-
-1. the batch's new distinct rows are written to a row store partitioned by
-   ``bucket`` (a hash of OrderID) and batch id;
-2. only the buckets touched by the batch are re-flagged from the store, since
-   every row of an OrderID lives in the same bucket;
-3. those buckets of the result table are replaced by dynamic partition
-   overwrite, leaving all other buckets untouched.
-
-Both writes replace exactly what the same batch id wrote before, so a batch
-that is re-run after a failure gives the same tables as one clean run.
+``Status`` depends on all rows of an OrderID, so a repeat that lands much later
+changes rows written long before. The flagging jobs don't rewrite those rows.
+Each micro-batch appends:
+
+1. its new distinct rows with every repair and flag that the row alone decides;
+2. the OrderIDs that this batch brought to more than one row, each listed once.
+
+Readers join the two, which gives every row its present ``Status``. A batch reads
+only the OrderID column of earlier rows. One that runs again after a failure
+replaces just its own files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scrubline.functions import ORDER_DATE_FORMATS, count_or_default, parse_date
-from scrubline.operators.dedupe import flag_repeated_keys
-from scrubline.plans.orders_flag import DEFAULT_AS_OF, FLAG_COLUMNS, RAW_ORDER_COLUMNS, RAW_ORDER_SCHEMA, repair_and_flag
+from scrubline.plans.orders_flag import (
+    DEFAULT_AS_OF,
+    FLAG_COLUMNS,
+    FLAGGED_SCHEMA,
+    RAW_ORDER_COLUMNS,
+    RAW_ORDER_SCHEMA,
+    repair_and_flag,
+)
 from scrubline.plans.orders_quarantine import held_condition
-
-DEFAULT_BUCKETS = 64
+from scrubline.streaming.batches import before, read_batches, write_batch
 
 
 def raw_order_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -102,55 +103,35 @@ def start_daily_counts(
     return _run(writer, available_now)
 
 
-def order_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("OrderID"), F.lit(buckets)).cast("int")
-
-
 @dataclass(frozen=True)
 class FlaggedTables:
-    """Folders of one flagging job: the distinct-row store and the result table."""
+    """Folders of one flagging job: the rows, and the OrderIDs on more than one of them."""
 
     root: str
 
     @property
-    def store(self) -> str:
+    def rows(self) -> str:
         return f"{self.root}/rows"
 
     @property
-    def result(self) -> str:
-        return f"{self.root}/result"
-
+    def repeated(self) -> str:
+        return f"{self.root}/repeated"
 
-def _overwrite_buckets(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
 
+def newly_repeated_ids(ids: DataFrame, batch_id: int) -> DataFrame:
+    """OrderIDs that had at most one row before ``batch_id`` and have more with it.
 
-def reflag_batch(
-    batch: DataFrame,
-    batch_id: int,
-    tables: FlaggedTables,
-    finish: Callable[[DataFrame], DataFrame],
-    buckets: int,
-) -> None:
-    """Store one batch of new distinct rows, then re-flag the buckets it touches."""
-    spark = batch.sparkSession
-    rows = batch.withColumn("bucket", order_bucket(buckets)).withColumn("batch", F.lit(batch_id))
-    rows = rows.persist()
-    try:
-        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        _overwrite_buckets(rows, tables.store, ["bucket", "batch"])
-    finally:
-        rows.unpersist()
-    stored = spark.read.parquet(tables.store).where(F.col("bucket").isin(touched))
-    flagged = finish(flag_repeated_keys(stored.drop("batch"), "OrderID", "Status"))
-    _overwrite_buckets(flagged, tables.result, ["bucket"])
+    ``ids`` holds the ``OrderID`` and ``batch`` of every row.
+    """
+    new = ids.where(F.col("batch") == batch_id).groupBy("OrderID").agg(F.count("OrderID").alias("new_rows"))
+    old = before(ids, batch_id).join(new, "OrderID", "left_semi")
+    old = old.groupBy("OrderID").agg(F.count("OrderID").alias("old_rows"))
+    old_rows = F.coalesce("old_rows", F.lit(0))
+    return (
+        new.join(old, "OrderID", "left")
+        .where((old_rows <= 1) & (old_rows + F.col("new_rows") > 1))
+        .select("OrderID")
+    )
 
 
 def start_flagging(
@@ -160,34 +141,39 @@ def start_flagging(
     checkpoint: str,
     as_of=DEFAULT_AS_OF,
     discount: str = "replace",
-    mark_held: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    files: int = 8,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``<root>/result`` equal to the flagging job over every row landed so far.
+    """Keep the tables under ``root`` equal to the flagging job over every row landed so far.
 
-    With ``mark_held`` the rows also carry ``held`` (quarantine routing), and
-    ``discount`` is ``replace`` or ``clamp`` as in the batch jobs.
+    ``discount`` is ``replace`` or ``clamp`` as in the batch jobs. Rows that must be
+    held whatever else lands go to folders of their own. ``files`` is the number of
+    tasks that write a batch; raise it with the size of the batches.
     """
     tables = FlaggedTables(root)
 
-    def finish(with_status: DataFrame) -> DataFrame:
-        flagged = repair_and_flag(with_status.drop("bucket"), as_of, discount)
-        if mark_held:
-            flagged = flagged.withColumn("held", held_condition())
-        return flagged.withColumn("bucket", order_bucket(buckets))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        flagged = repair_and_flag(batch.withColumn("Status", F.lit("PASS")), as_of, discount)
+        flagged = flagged.withColumn("held", held_condition()).drop("Status")
+        write_batch(flagged.repartition(files), tables.rows, batch_id, partition_by=["held"])
+        ids = read_batches(batch.sparkSession, tables.rows, "OrderID bigint")
+        write_batch(newly_repeated_ids(ids, batch_id).coalesce(files), tables.repeated, batch_id)
 
     stream = distinct_order_stream(raw_order_stream(spark, landing))
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: reflag_batch(batch, batch_id, tables, finish, buckets)
-    )
-    return _run(writer, available_now)
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append), available_now)
 
 
 def read_flagged(spark: SparkSession, root: str, mark_held: bool = False) -> DataFrame:
-    """The current result table of a flagging job, in the batch job's column order."""
-    cols = [*RAW_ORDER_COLUMNS, *FLAG_COLUMNS] + (["held"] if mark_held else [])
-    return spark.read.parquet(FlaggedTables(root).result).select(*cols)
+    """The present rows of a flagging job, in the batch job's column order.
+
+    With ``mark_held`` they also carry ``held`` (quarantine routing).
+    """
+    tables = FlaggedTables(root)
+    rows = read_batches(spark, tables.rows, f"{FLAGGED_SCHEMA}, held boolean").drop("Status", "batch")
+    repeated = read_batches(spark, tables.repeated, "OrderID bigint").select("OrderID", F.lit("FAIL").alias("Status"))
+    flagged = rows.join(repeated, "OrderID", "left").withColumn("Status", F.coalesce("Status", F.lit("PASS")))
+    flagged = flagged.withColumn("held", F.col("held") | (F.col("Status") == "FAIL"))
+    return flagged.select(*RAW_ORDER_COLUMNS, *FLAG_COLUMNS, *(["held"] if mark_held else []))
 
 
 def clean_table(spark: SparkSession, root: str) -> DataFrame:

@@ -1,68 +1,64 @@
 """Merging newly landed rows into a curated table that keeps one current row per key.
 
-The table is partitioned by a hash bucket of the key. A merge reads only the
-buckets the new rows touch, keeps the latest row per key (by arrival time)
-with a partial aggregation, and replaces just those buckets by dynamic
-partition overwrite. The merged buckets are checkpointed first, because a
-table cannot be overwritten while it is being read.
+Each merge appends the rows that are now current, and a narrow list of the
+earlier rows they replace. It reads only keys and arrival times of the table and
+rewrites nothing. :func:`current_rows` leaves the replaced rows out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.session import shared_dir
-
-DEFAULT_BUCKETS = 64
-
-
-def _exists(df: DataFrame, path: str) -> bool:
-    jvm = df.sparkSession.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+from scrubline.streaming.batches import before, read_batches, write_batch
 
 
 def latest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per key with the greatest ``order``; ties keep any one of them.
+    """One row per key with the greatest ``order`` (NULL is smallest); ties keep any one of them.
 
     ``max_by`` over a struct of the row is a partial aggregation, so a key with
     many rows is reduced inside each task before the shuffle.
     """
     others = [c for c in rows.columns if c != key]
-    picked = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("__row"))
+    picked = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(order)).alias("__row"))
     return picked.select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
 
 
-def merge_latest(
-    updates: DataFrame,
-    table: str,
-    key: str = "OrderID",
-    order: str = "received_at",
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
+def _current(spark: SparkSession, table: str, schema: str, key: str, key_type: str, batch_id: int | None) -> DataFrame:
+    """Rows not replaced by a later merge, as the merges before ``batch_id`` (or all) left them."""
+    rows = read_batches(spark, f"{table}/rows", schema)
+    replaced = read_batches(spark, f"{table}/replaced", f"{key} {key_type}, replaced_batch bigint")
+    if batch_id is not None:
+        rows, replaced = before(rows, batch_id), before(replaced, batch_id)
+    same_row = rows[key].eqNullSafe(replaced[key]) & (rows["batch"] == replaced["replaced_batch"])
+    return rows.join(replaced, same_row, "left_anti")
+
+
+def merge_latest(updates: DataFrame, table: str, batch_id: int, key: str = "OrderID", order: str = "received_at") -> None:
     """Update matched keys of the curated ``table`` and insert new ones.
 
-    Merging in batches of any split by ``order`` gives the same table as one
-    merge of everything (up to the choice among exact ties).
+    ``batch_id`` must grow from merge to merge. If a merge fails, run it again with
+    the same id before the next one. Merging in batches of any split by ``order``
+    gives the same table as one merge of everything (up to the choice among exact ties).
     """
     spark = updates.sparkSession
-    shared_dir(spark)
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    new = updates.withColumn("bucket", bucket)
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    combined = new
-    if _exists(updates, table):
-        current = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-        combined = new.unionByName(current.select(*new.columns))
-    merged = latest_per_key(combined.drop("bucket"), key, order).withColumn("bucket", bucket)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
+    types = dict(updates.dtypes)
+    schema = f"{key} {types[key]}, {order} {types[order]}"
+    current = _current(spark, table, schema, key, types[key], batch_id).select(
+        F.col(key).alias("__key"), F.col(order).alias("__order"), F.col("batch").alias("__batch")
     )
+    new = latest_per_key(updates, key, order)
+    later = F.coalesce(F.col(order) > F.col("__order"), F.col("__order").isNull() & F.col(order).isNotNull())
+    matched = new.join(current, F.col(key).eqNullSafe(F.col("__key")), "left")
+    winners = matched.where(F.col("__batch").isNull() | later)
+    write_batch(winners.drop("__key", "__order").withColumnRenamed("__batch", "replaced_batch"), f"{table}/rows", batch_id)
+
+    written = read_batches(spark, f"{table}/rows", f"{key} {types[key]}, replaced_batch bigint")
+    replaced = written.where((F.col("batch") == batch_id) & F.col("replaced_batch").isNotNull())
+    write_batch(replaced.drop("batch"), f"{table}/replaced", batch_id)
+
+
+def current_rows(spark: SparkSession, table: str, schema: str, key: str = "OrderID") -> DataFrame:
+    """The current row of every key of a table kept by :func:`merge_latest`, with the columns of ``schema``."""
+    columns = spark.createDataFrame([], schema)
+    return _current(spark, table, schema, key, dict(columns.dtypes)[key], None).select(*columns.columns)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, rows_of
-from scrubline.plans.orders_flag import RAW_ORDER_COLUMNS, RAW_ORDER_SCHEMA, flag_orders
+from scrubline.plans.orders_flag import RAW_ORDER_SCHEMA, flag_orders
 from scrubline.session import new_work_path
 from scrubline.streaming import orders
-from scrubline.streaming.upsert import merge_latest
+from scrubline.streaming.upsert import current_rows, merge_latest
 
 
 def _row(order_id, name, received, qty="2", date="2025-01-05"):
@@ -36,11 +37,11 @@ def test_late_repeat_flips_status_and_late_copy_is_dropped(spark):
     first = [_row(1, "Ann", 1), _row(2, "Bob", 1)]
     second = [_row(1, "Ann ", 20), _row(2, "Bob", 1), _row(3, "Cy", 21)]
     _land(spark, landing, first)
-    _run_all(orders.start_flagging(spark, landing, root, ckpt, buckets=4))
+    _run_all(orders.start_flagging(spark, landing, root, ckpt))
     status = {r.OrderID: r.Status for r in orders.read_flagged(spark, root).collect()}
     assert status == {1: "PASS", 2: "PASS"}
     _land(spark, landing, second)
-    _run_all(orders.start_flagging(spark, landing, root, ckpt, buckets=4))
+    _run_all(orders.start_flagging(spark, landing, root, ckpt))
     got = orders.read_flagged(spark, root)
     everything = spark.createDataFrame(first + second, RAW_ORDER_SCHEMA)
     assert_same_rows(rows_of(got), rows_of(flag_orders(everything, "2026-07-01")))
@@ -50,10 +51,10 @@ def test_late_repeat_flips_status_and_late_copy_is_dropped(spark):
 def test_quarantine_moves_a_row_once_its_id_repeats(spark):
     landing, root, ckpt = (new_work_path(spark, x) for x in ("landing", "quarantine", "ckpt"))
     _land(spark, landing, [_row(7, "Ann", 1), _row(8, "Bob", 1)])
-    _run_all(orders.start_flagging(spark, landing, root, ckpt, discount="clamp", mark_held=True, buckets=2))
+    _run_all(orders.start_flagging(spark, landing, root, ckpt, discount="clamp"))
     assert orders.quarantine_table(spark, root).count() == 0
     _land(spark, landing, [_row(7, "Ann", 15, qty="3")])
-    _run_all(orders.start_flagging(spark, landing, root, ckpt, discount="clamp", mark_held=True, buckets=2))
+    _run_all(orders.start_flagging(spark, landing, root, ckpt, discount="clamp"))
     clean = {r.OrderID for r in orders.clean_table(spark, root).collect()}
     held = [r.OrderID for r in orders.quarantine_table(spark, root).collect()]
     assert clean == {8}
@@ -84,11 +85,35 @@ def test_merge_in_batches_equals_one_merge(spark):
     rows = [_row(1, "Ann", 1), _row(1, "Ann B", 9), _row(2, "Bob", 3), _row(3, "Cy", 2), _row(3, "Cy C", 5)]
     df = spark.createDataFrame(rows, RAW_ORDER_SCHEMA)
     split = new_work_path(spark, "curated-split")
-    for lo, hi in ((1, 3), (3, 6), (6, 10)):
-        day = F.dayofmonth("received_at")
-        merge_latest(df.where((day >= lo) & (day < hi)), split, buckets=2)
+    day = F.dayofmonth("received_at")
+    for batch_id, (lo, hi) in enumerate(((6, 10), (1, 3), (3, 6))):
+        merge_latest(df.where((day >= lo) & (day < hi)), split, batch_id)
+    merge_latest(df.where((day >= 3) & (day < 6)), split, 2)
     whole = new_work_path(spark, "curated-whole")
-    merge_latest(df, whole, buckets=2)
-    read = lambda p: rows_of(spark.read.parquet(p).select(*RAW_ORDER_COLUMNS))
+    merge_latest(df, whole, 0)
+    read = lambda p: rows_of(current_rows(spark, p, RAW_ORDER_SCHEMA))
     assert_same_rows(read(split), read(whole))
     assert sorted((r[0], r[2]) for r in read(split)) == [(1, "Ann B"), (2, "Bob"), (3, "Cy C")]
+
+
+def _files(root):
+    """Data files under a folder, with the time they were written."""
+    return {p: p.stat().st_mtime_ns for p in pathlib.Path(root).rglob("*.parquet")}
+
+
+def test_batches_leave_earlier_files_in_place(spark):
+    landing, root, ckpt = (new_work_path(spark, x) for x in ("landing", "flag", "ckpt"))
+    curated = new_work_path(spark, "curated")
+    seen = {}
+    batches = [[_row(1, "Ann", 1), _row(2, "Bob", 1)], [_row(3, "Cy", 2), _row(3, "Di", 2)], [_row(1, "Ann", 3), _row(3, "Ed", 3)]]
+    for batch_id, rows in enumerate(batches):
+        _land(spark, landing, rows)
+        _run_all(orders.start_flagging(spark, landing, root, ckpt))
+        merge_latest(spark.createDataFrame(rows, RAW_ORDER_SCHEMA), curated, batch_id)
+        now = _files(root) | _files(curated)
+        assert seen.items() <= now.items()
+        seen = now
+    status = sorted((r.OrderID, r.Status) for r in orders.read_flagged(spark, root).collect())
+    assert status == [(1, "FAIL"), (1, "FAIL"), (2, "PASS"), (3, "FAIL"), (3, "FAIL"), (3, "FAIL")]
+    current = sorted((r.OrderID, r.CustomerName) for r in current_rows(spark, curated, RAW_ORDER_SCHEMA).collect())
+    assert current == [(1, "Ann"), (2, "Bob"), (3, "Ed")]
