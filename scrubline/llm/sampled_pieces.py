@@ -4,7 +4,8 @@ All ways to cut a text into pieces form a lattice. Forward filtering adds up the
 all paths to each position; backward sampling then walks from the end and picks each piece in
 proportion to the weight of the paths through it. The random numbers come from the row's key,
 so a row is cut the same way in every run. Pieces never reach over the start of a word, so the
-lattice falls apart into words, whose sums are remembered.
+lattice falls apart into words, whose sums are remembered. Both passes treat all words of many
+texts at once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -24,8 +26,24 @@ from pyspark.sql import functions as F
 from scrubline.sources.tables import read_table
 
 WORDS = re.compile(r"\n| *[^ \n]+| +")
-#: Words whose sums a task remembers, about 500 bytes each.
-REMEMBERED_WORDS = 300_000
+#: Lattice pieces that a task remembers before it starts afresh, about 25 bytes each.
+REMEMBERED_PIECES = 6_000_000
+#: Characters cut at a time, except that a text is never split.
+BATCH_CHARACTERS = 2_000_000
+#: SplitMix64's distance between the states of neighbouring draws; also the base of the pieces' 64-bit hashes.
+STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def scramble(x: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers turned into random-looking ones (the SplitMix64 output function)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def code_points(text: str) -> np.ndarray:
+    """The characters of a text as numbers."""
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
 
 
 class PieceSampler:
@@ -34,73 +52,152 @@ class PieceSampler:
     Merge-based models store an order of pieces instead of probabilities, so a piece's weight is
     what its place in that order makes likely: 1 / (place + 3), to the power ``sharpness``. High values
     keep close to the likeliest segmentation, low ones spread out.
+
+    A lattice has a node for each position in a word, and for each node the pieces that end there.
+    A character without a piece counts as one piece, numbered ``size`` plus its code point, and
+    is spelled in bytes at the end.
     """
 
     def __init__(self, path: str, sharpness: float = 1.0):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        size = model.get_piece_size()
+        self.size = size = model.get_piece_size()
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i))]
         order = sorted(plain, key=model.get_score, reverse=True)
         text = {i: model.id_to_piece(i).replace("▁", " ") for i in plain}
         if any(" " in piece.lstrip(" ") or "\n" in piece for piece in text.values()):
             raise ValueError("the model has pieces that reach over the start of a word")
         self.weights = {text[i]: (i, (place + 3.0) ** -sharpness) for place, i in enumerate(order)}
-        self.longest = max(map(len, self.weights))
-        self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
-        self.byte_weight = (size + 3.0) ** -sharpness
-        self.bytes = {i: piece.encode() for i, piece in text.items()} | {i: bytes([b]) for b, i in self.byte_ids.items()}
-        self.words: dict[str, list] = {}
-
-    def arrivals(self, word: str) -> list[tuple[list[int], list[float], list[tuple[int, ...]]]]:
-        """Forward filtering: for each position the starts, summed shares and ids of the pieces that end there."""
-        total, steps = [0.0], [([], [], [])]
-        for end in range(1, len(word) + 1):
-            starts, logs, ids = [], [], []
-            for start in range(max(0, end - self.longest), end):
-                piece = self.weights.get(word[start:end])
-                if piece:
-                    starts.append(start)
-                    logs.append(total[start] + math.log(piece[1]))
-                    ids.append((piece[0],))
-            if word[end - 1] not in self.weights:
-                spelled = word[end - 1].encode("utf-8", "surrogatepass")
-                starts.append(end - 1)
-                logs.append(total[end - 1] + len(spelled) * math.log(self.byte_weight))
-                ids.append(tuple(self.byte_ids[b] for b in spelled))
-            top = max(logs)
-            shares = [*accumulate(math.exp(x - top) for x in logs)]
-            total.append(top + math.log(shares[-1]))
-            steps.append((starts, shares, ids))
-        return steps
+        byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
+        self.bytes = {i: piece.encode() for i, piece in text.items()} | {i: bytes([b]) for b, i in byte_ids.items()}
+        self.byte_ids = np.array([byte_ids[b] for b in range(256)], np.int32)
+        self.byte_log = -sharpness * math.log(size + 3.0)
+        self.logs, self.lengths = np.zeros(size), np.ones(size, np.int64)
+        for piece, (i, weight) in self.weights.items():
+            self.logs[i], self.lengths[i] = math.log(weight), len(piece)
+        self.by_length = {}  # sorted hashes of all pieces of a length, and their ids
+        for length in range(1, int(self.lengths.max()) + 1):
+            numbers = np.array([i for piece, (i, _) in self.weights.items() if len(piece) == length] or [0], np.int32)
+            value = np.zeros(len(numbers), np.uint64)
+            for at in range(length):
+                value = value * STEP + code_points("".join(text.get(i, " " * length)[at] for i in numbers.tolist()))
+            order = np.argsort(value)
+            self.by_length[length] = value[order], numbers[order]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words: dict[str, int] = {}  # the node at the end of each word
+        self.first = np.zeros(1, np.int64)  # where each node's pieces start in the next two
+        self.pieces, self.shares = np.zeros(0, np.int32), np.zeros(0)
+
+    def _length(self, pieces: np.ndarray) -> np.ndarray:
+        """Characters per piece."""
+        return np.where(pieces < self.size, self.lengths[np.minimum(pieces, self.size - 1)], 1)
+
+    def _spelled(self, pieces: np.ndarray) -> np.ndarray:
+        """Ids per piece: 1, or the UTF-8 bytes of a character without a piece."""
+        return 1 + sum((pieces >= self.size + first).astype(np.int64) for first in (0x80, 0x800, 0x10000))
+
+    def learn(self, words: list[str]) -> None:
+        """Forward filtering: for each node of new words, the pieces that end there and their summed shares."""
+        letters, sizes = code_points("".join(words)), np.array([len(word) for word in words])
+        word, last = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes + 1) - 1
+        room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))
+        start, value = np.arange(len(letters)), np.zeros(len(letters), np.uint64)
+        nodes_found, pieces_found = [], []
+        for length, (hashes, numbers) in self.by_length.items():
+            fits = room[start] >= length
+            start, value = start[fits], value[fits]
+            value = value * STEP + letters[start + length - 1]
+            spot = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
+            known = hashes[spot] == value
+            pieces = numbers[spot]
+            if length == 1:
+                pieces, known = np.where(known, pieces, self.size + letters.astype(np.int32)), np.ones_like(known)
+            nodes_found.append((start + word[start] + length)[known])
+            pieces_found.append(pieces[known])
+        node = np.concatenate(nodes_found)
+        order = np.argsort(node, kind="stable")
+        node, found = node[order], np.concatenate(pieces_found)[order].astype(np.int32)
+        counts = np.bincount(node, minlength=int(last[-1]) + 1)
+        ends = np.cumsum(counts)
+        place = np.arange(len(ends)) - np.repeat(last - sizes, sizes + 1)
+        before = node - self._length(found)
+        logs = np.where(found < self.size, self.logs[np.minimum(found, self.size - 1)], self._spelled(found) * self.byte_log)
+
+        # All nodes at one distance from their word's start depend only on nearer ones.
+        total = np.zeros(len(ends))
+        nodes, steps = np.argsort(place, kind="stable"), np.argsort(place[node], kind="stable")
+        node_ends, step_ends = np.cumsum(np.bincount(place)), np.cumsum(np.bincount(place[node]))
+        for at in range(1, len(node_ends)):
+            here = nodes[node_ends[at - 1] : node_ends[at]]
+            into = steps[step_ends[at - 1] : step_ends[at]]
+            sums, many = total[before[into]] + logs[into], counts[here]
+            groups = np.cumsum(many) - many
+            top = np.maximum.reduceat(sums, groups)
+            total[here] = top + np.log(np.add.reduceat(np.exp(sums - np.repeat(top, many)), groups))
+
+        # Added up piece by piece within a node, so that a word's shares don't depend on its neighbours here.
+        shares = np.exp(total[before] + logs - total[node])
+        starts = ends - counts
+        for rank in range(1, int(counts.max())):
+            more = starts[counts > rank] + rank
+            shares[more] += shares[more - 1]
+        shares[ends[counts > 0] - 1] = 2.0  # a draw never passes the last piece
+
+        self.words.update(zip(words, (last + len(self.first) - 1).tolist()))
+        self.first = np.concatenate([self.first, ends + len(self.pieces)])
+        self.pieces, self.shares = np.concatenate([self.pieces, found]), np.concatenate([self.shares, shares])
+
+    def encode_all(self, texts: list[str | None], keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """A segmentation of each whole text: all ids, and where each text's ids start and end.
+
+        Each draw depends only on the text's key and the place in the text.
+        """
+        cut = [WORDS.findall(" " + text) if text else [] for text in texts]
+        words = [word for found in cut for word in found]
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self._forget()
+        new = [word for word in dict.fromkeys(words) if word not in self.words]
+        if new:
+            self.learn(new)
+        characters = np.array([len(text) + 1 if text else 0 for text in texts], np.int64)
+        text_ends = np.cumsum(characters)
+        seeds = scramble(np.array([key & (1 << 64) - 1 for key in keys], np.uint64))
+        seeds -= (text_ends - characters).astype(np.uint64) * STEP
+        seed = np.repeat(seeds, [len(found) for found in cut])
+        place = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        node = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+
+        # Backward sampling: all words take one step towards their starts at a time.
+        drawn = np.full(int(characters.sum()) + 1, -1, np.int32)
+        while len(node):
+            draw = (scramble(seed + place.astype(np.uint64) * STEP) >> np.uint64(11)) * 2.0**-53
+            pick = self.first[node]
+            behind = np.flatnonzero(self.shares[pick] <= draw)
+            while len(behind):
+                pick[behind] += 1
+                behind = behind[self.shares[pick[behind]] <= draw[behind]]
+            piece = self.pieces[pick]
+            drawn[place] = piece
+            length = self._length(piece)
+            node, place = node - length, place - length
+            going = self.first[node] < self.first[node + 1]
+            node, place, seed = node[going], place[going], seed[going]
+
+        places = np.flatnonzero(drawn >= 0)
+        pieces = drawn[places]
+        spelled = self._spelled(pieces)
+        id_ends = np.concatenate([[0], np.cumsum(spelled)])
+        ids, rare = np.repeat(pieces, spelled), pieces >= self.size
+        if rare.any():
+            letters = "".join(map(chr, (pieces[rare] - self.size).tolist())).encode("utf-8", "surrogatepass")
+            ids[np.repeat(rare, spelled)] = self.byte_ids[np.frombuffer(letters, np.uint8)]
+        bounds = np.concatenate([[0], np.searchsorted(places, text_ends, side="right")])
+        return ids, id_ends[bounds]
 
     def encode(self, text: str | None, key: int) -> list[int]:
-        """A segmentation of the whole text, drawn with random numbers that depend on ``key`` alone."""
-        if not text:
-            return []
-        words = WORDS.findall(" " + text)
-        draws = np.random.Generator(np.random.Philox(key=key & (1 << 64) - 1))
-        spare: list[float] = []
-        found: list[int] = []
-        for word in reversed(words):
-            steps = self.words.get(word)
-            if steps is None:
-                steps = self.arrivals(word)
-                if len(self.words) < REMEMBERED_WORDS and len(word) <= 24:
-                    self.words[word] = steps
-            end = len(word)
-            while end:
-                starts, shares, ids = steps[end]
-                pick = 0
-                if len(shares) > 1:
-                    if not spare:
-                        spare = draws.random(min(4096, 2 * len(words) + 8)).tolist()
-                    drawn = spare.pop() * shares[-1]
-                    while shares[pick] <= drawn:
-                        pick += 1
-                found += ids[pick][::-1]
-                end = starts[pick]
-        found.reverse()
-        return found
+        """A segmentation of one text."""
+        return self.encode_all([text], [key])[0].tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
@@ -119,13 +216,17 @@ def encode_pieces(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = PieceSampler(model, sharpness)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                texts = part["text"].to_pylist()
-                pieces = [sampler.encode(text, key) for text, key in zip(texts, part["key"].to_pylist())]
-                restored = [sampler.decode(ids) == (text or "") for text, ids in zip(texts, pieces)]
-                columns = [part["id"], pa.array(pieces, pa.list_(pa.int32())), pa.array(restored, pa.bool_())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "pieces", "restored"])
+            sums = [*accumulate(map(len, (text or "" for text in batch["text"].to_pylist())))]
+            at = 0
+            while at < len(batch):
+                upto = max(at + 1, bisect_right(sums, (sums[at - 1] if at else 0) + BATCH_CHARACTERS))
+                part = batch.slice(at, upto - at)
+                texts, at = part["text"].to_pylist(), upto
+                ids, ends = sampler.encode_all(texts, part["key"].to_pylist())
+                cuts = zip(ends.tolist(), ends[1:].tolist())
+                restored = [sampler.decode(ids[a:b].tolist()) == (text or "") for text, (a, b) in zip(texts, cuts)]
+                pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([part["id"], pieces, pa.array(restored)], ["id", "pieces", "restored"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
