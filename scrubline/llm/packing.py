@@ -14,32 +14,23 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
-from scrubline.llm.word_tokens import WordEncoder
+from scrubline.llm.word_tokens import word_encoder
 from scrubline.session import new_work_path
 from scrubline.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
-PIECES = {
-    "start": "long",
-    "length": "long",
-    "token_ids": "binary",
-    "doc_tokens": "long",
-    "sequence_id": "long",
-    "offset": "long",
-    "continues": "boolean",
-}
+PIECES = ("start", "length", "token_ids", "doc_tokens", "sequence_id", "offset", "continues")
 
 
 def tokenised(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, end_id: int) -> DataFrame:
     """Write and read back ``id``, ``ids`` (little-endian 32-bit), ``part`` and its tokens up to (``at``) and with this row (``upto``)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(vocabulary), struct.pack("<I", end_id)
+        encoder, end = word_encoder(vocabulary), struct.pack("<I", end_id)
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, len(batch), 500):
@@ -74,35 +65,28 @@ def pack_documents(
     or empty text is that id alone. ``start`` counts the document's ids before the piece, ``offset``
     the sequence's. ``continues`` marks the boundary records: pieces whose document goes on in the
     next sequence. Every row is packed, repeated rows and rows without an id too; no rows give no
-    pieces. Other columns are not read. The driver holds one number per partition.
+    pieces. Other columns are not read. One number per partition is sent to every task.
     """
     tokens = tokenised(docs, id_col, text_col, vocabulary, end_id)
-    totals = dict(tokens.groupBy("part").agg(F.max("upto")).collect())
-    parts = sorted(totals)
-    before = dict(zip(parts, accumulate((totals[p] for p in parts), initial=0)))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = tokens.groupBy("part").agg(F.max("upto").alias("total"))
+    before = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    placed = tokens.join(F.broadcast(before), "part").select(
+        "id", "ids", (F.col("before") + F.col("at")).alias("place"), F.expr("octet_length(ids) div 4").alias("count")
+    )
 
-    schema = tokens.select("id").schema
-    for name, kind in PIECES.items():
-        schema = schema.add(name, kind)
-    names, types = schema.names, [to_arrow_type(field.dataType) for field in schema]
+    place, count = F.col("place"), F.col("count")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), 500):
-                pieces = []
-                for row in batch.slice(first, 500).to_pylist():
-                    ids, place = row["ids"], before[row["part"]] + row["at"]
-                    count = len(ids) // 4
-                    start = 0
-                    while start < count:
-                        sequence, offset = divmod(place + start, length)
-                        end = min(count, start + length - offset)
-                        piece = ids[4 * start : 4 * end]
-                        pieces.append((row["id"], start, end - start, piece, count, sequence, offset, end < count))
-                        start = end
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), types)], names)
-
-    return tokens.select("id", "ids", "part", "at").mapInArrow(cut, schema)
+    def piece(sequence: Column) -> Column:
+        """The document's part in one sequence."""
+        start = F.greatest(sequence * length - place, F.lit(0))
+        end = F.least((sequence + 1) * length - place, count)
+        ids = F.substring("ids", (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+        values = (start, end - start, ids, count, sequence, place + start - sequence * length, end < count)
+        return F.struct(*(value.alias(name) for name, value in zip(PIECES, values)))
+
+    sequences = F.sequence(F.expr(f"place div {length}"), F.expr(f"(place + count - 1) div {length}"))
+    return placed.select("id", F.inline(F.transform(sequences, piece)))
 
 
 def packed_documents(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:

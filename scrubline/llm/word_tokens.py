@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import struct
+from functools import cache
 
 from tokenizers import Tokenizer
 
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 UNUSUAL = re.compile(r"[\x1c-\x1f̀-\U0010ffff]|<\|")
 #: What the vocabulary's own splitter finds between white space: contractions, letters, single digits, the rest.
 WORD_PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_²³¹¼-¾]+|[\d²³¹¼-¾]|(?:[^\w\s]|_)+")
-#: Words remembered by a task, about 200 bytes each.
+#: Words remembered by a Python process, about 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -37,7 +38,7 @@ class WordEncoder(dict):
         self.bytes = _byte_characters()
 
     def __missing__(self, word: str) -> bytes:
-        parts = WORD_PARTS.findall(word)
+        parts = [word] if word.isalpha() else WORD_PARTS.findall(word)
         if len(parts) > 1:
             encoded = b"".join(map(self.__getitem__, parts))
         else:
@@ -52,3 +53,9 @@ class WordEncoder(dict):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
         return b"".join(map(self.__getitem__, text.lower().split()))
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The process's encoder for a file: later tasks of a reused Python worker know the words of earlier ones."""
+    return WordEncoder(path)
