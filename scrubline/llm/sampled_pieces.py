@@ -15,7 +15,8 @@ import os
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
+from functools import cache
+from itertools import accumulate, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,14 @@ from pyspark.sql import functions as F
 from scrubline.sources.tables import read_table
 
 WORDS = re.compile(r"\n| *[^ \n]+| +")
-#: Lattice pieces that a task remembers before it starts afresh, about 25 bytes each.
+#: Lattice pieces that a Python process remembers before it drops the later ones, about 25 bytes each.
 REMEMBERED_PIECES = 6_000_000
+#: The first of them, which are never dropped: frequent words are met early.
+KEPT_PIECES = 4_000_000
 #: Characters cut at a time, except that a text is never split.
 BATCH_CHARACTERS = 2_000_000
+#: Bits of a hash that tell most strings without a piece apart before the sorted hashes are searched.
+FILTER_BITS = 18
 #: SplitMix64's distance between the states of neighbouring draws; also the base of the pieces' 64-bit hashes.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,20 +79,26 @@ class PieceSampler:
         self.logs, self.lengths = np.zeros(size), np.ones(size, np.int64)
         for piece, (i, weight) in self.weights.items():
             self.logs[i], self.lengths[i] = math.log(weight), len(piece)
-        self.by_length = {}  # sorted hashes of all pieces of a length, and their ids
+        self.by_length = {}  # sorted hashes of all pieces of a length, their ids, and the filter
         for length in range(1, int(self.lengths.max()) + 1):
-            numbers = np.array([i for piece, (i, _) in self.weights.items() if len(piece) == length] or [0], np.int32)
+            numbers = np.array([i for piece, (i, _) in self.weights.items() if len(piece) == length], np.int32)
             value = np.zeros(len(numbers), np.uint64)
             for at in range(length):
-                value = value * STEP + code_points("".join(text.get(i, " " * length)[at] for i in numbers.tolist()))
+                value = value * STEP + code_points("".join(text[i][at] for i in numbers.tolist()))
             order = np.argsort(value)
-            self.by_length[length] = value[order], numbers[order]
-        self._forget()
-
-    def _forget(self) -> None:
+            likely = np.zeros(1 << FILTER_BITS, bool)
+            likely[value * STEP >> np.uint64(64 - FILTER_BITS)] = True
+            self.by_length[length] = value[order], numbers[order], likely
         self.words: dict[str, int] = {}  # the node at the end of each word
         self.first = np.zeros(1, np.int64)  # where each node's pieces start in the next two
         self.pieces, self.shares = np.zeros(0, np.int32), np.zeros(0)
+        self.kept = 0, 1, 0  # how many words, nodes and pieces are never dropped
+
+    def _forget(self) -> None:
+        words, nodes, pieces = self.kept
+        while len(self.words) > words:
+            self.words.popitem()
+        self.first, self.pieces, self.shares = self.first[:nodes], self.pieces[:pieces], self.shares[:pieces]
 
     def _length(self, pieces: np.ndarray) -> np.ndarray:
         """Characters per piece."""
@@ -104,17 +115,20 @@ class PieceSampler:
         room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))
         start, value = np.arange(len(letters)), np.zeros(len(letters), np.uint64)
         nodes_found, pieces_found = [], []
-        for length, (hashes, numbers) in self.by_length.items():
+        for length, (hashes, numbers, likely) in self.by_length.items():
             fits = room[start] >= length
             start, value = start[fits], value[fits]
             value = value * STEP + letters[start + length - 1]
-            spot = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
-            known = hashes[spot] == value
-            pieces = numbers[spot]
+            maybe = np.flatnonzero(likely[value * STEP >> np.uint64(64 - FILTER_BITS)])
+            spot = np.minimum(np.searchsorted(hashes, value[maybe]), len(hashes) - 1)
+            known = hashes[spot] == value[maybe]
+            begin, pieces = start[maybe[known]], numbers[spot[known]]
             if length == 1:
-                pieces, known = np.where(known, pieces, self.size + letters.astype(np.int32)), np.ones_like(known)
-            nodes_found.append((start + word[start] + length)[known])
-            pieces_found.append(pieces[known])
+                every = self.size + letters.astype(np.int32)
+                every[begin] = pieces
+                begin, pieces = start, every
+            nodes_found.append(begin + word[begin] + length)
+            pieces_found.append(pieces)
         node = np.concatenate(nodes_found)
         order = np.argsort(node, kind="stable")
         node, found = node[order], np.concatenate(pieces_found)[order].astype(np.int32)
@@ -144,9 +158,13 @@ class PieceSampler:
             shares[more] += shares[more - 1]
         shares[ends[counts > 0] - 1] = 2.0  # a draw never passes the last piece
 
-        self.words.update(zip(words, (last + len(self.first) - 1).tolist()))
-        self.first = np.concatenate([self.first, ends + len(self.pieces)])
-        self.pieces, self.shares = np.concatenate([self.pieces, found]), np.concatenate([self.shares, shares])
+        nodes = (last + len(self.first) - 1).tolist()
+        first = np.concatenate([self.first, ends + len(self.pieces)])
+        pieces, shares = np.concatenate([self.pieces, found]), np.concatenate([self.shares, shares])
+        self.first, self.pieces, self.shares = first, pieces, shares
+        self.words.update(zip(words, nodes))
+        if len(pieces) <= KEPT_PIECES:
+            self.kept = len(self.words), len(first), len(pieces)
 
     def encode_all(self, texts: list[str | None], keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """A segmentation of each whole text: all ids, and where each text's ids start and end.
@@ -157,7 +175,7 @@ class PieceSampler:
         words = [word for found in cut for word in found]
         if len(self.pieces) > REMEMBERED_PIECES:
             self._forget()
-        new = [word for word in dict.fromkeys(words) if word not in self.words]
+        new = [*dict.fromkeys(filterfalse(self.words.__contains__, words))]
         if new:
             self.learn(new)
         characters = np.array([len(text) + 1 if text else 0 for text in texts], np.int64)
@@ -204,6 +222,12 @@ class PieceSampler:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
+@cache
+def piece_sampler(path: str, sharpness: float = 1.0) -> PieceSampler:
+    """The process's sampler for a model: later tasks of a reused Python worker know the words of earlier ones."""
+    return PieceSampler(path, sharpness)
+
+
 def encode_pieces(
     docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", sharpness: float = 1.0
 ) -> DataFrame:
@@ -214,7 +238,7 @@ def encode_pieces(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(model, sharpness)
+        sampler = piece_sampler(model, sharpness)
         for batch in batches:
             sums = [*accumulate(map(len, (text or "" for text in batch["text"].to_pylist())))]
             at = 0
@@ -237,7 +261,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``id`` and ``text`` of what ``encode_pieces`` returned."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(model)
+        sampler = piece_sampler(model)
         for batch in batches:
             texts = [sampler.decode(ids or []) for ids in batch["pieces"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(texts, pa.string())], ["id", "text"])
