@@ -27,6 +27,8 @@ RANGES = "array<struct<start: bigint, end: bigint>>"
 RUN = ("first", "upto", "low", "times")
 #: Bytes of text that a task compares at once, besides one representative that has more.
 CHUNK_BYTES = 4_000_000
+#: Strings with one representative that a task compares; those of a commoner one are dealt out by their own hash.
+TASK_STRINGS = 500_000
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
 
@@ -87,18 +89,21 @@ def _stretches(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInPandas(find, "key binary, " + ", ".join(f"{name} array<bigint>" for name in RUN))
 
 
+def _strings(rows: pa.Table | pa.RecordBatch, length: int, rolling: RollingHash) -> tuple[np.ndarray, ...]:
+    """For every string of the stretches: its row, its place in that stretch and its hash."""
+    sizes = pa.compute.binary_length(rows["data"]).to_numpy().astype(np.int64)
+    hashes = rolling(np.frombuffer(b"".join(rows["data"].to_pylist()), np.uint8), length)
+    windows = sizes - length + 1
+    row = np.repeat(np.arange(len(sizes)), windows)
+    at = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    return row, at, hashes[np.repeat(np.cumsum(sizes) - sizes, windows) + at]
+
+
 def _repeated_ranges(stretches: DataFrame, length: int) -> DataFrame:
     """``key``, ``start`` and ``end`` of the bytes covered by repeated strings, stretch by stretch."""
 
     def compare(rows: pa.Table, rolling: RollingHash) -> pa.RecordBatch:
-        sizes = pa.compute.binary_length(rows["data"]).to_numpy().astype(np.int64)
-        data = np.frombuffer(b"".join(rows["data"].to_pylist()), np.uint8)
-        hashes = rolling(data, length)
-        ends = np.cumsum(sizes)
-        windows = sizes - length + 1
-        row = np.repeat(np.arange(len(sizes)), windows)
-        at = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-        hashes = hashes[np.repeat(ends - sizes, windows) + at]
+        row, at, hashes = _strings(rows, length, rolling)
         low = rows["low"].to_numpy()[row]
         order = np.argsort(hashes, kind="stable")
         same = (hashes[order][1:] == hashes[order][:-1]) & (low[order][1:] == low[order][:-1])
@@ -132,6 +137,30 @@ def _repeated_ranges(stretches: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(find, "key binary, start bigint, end bigint")
 
 
+def _common_ranges(stretches: DataFrame, length: int) -> DataFrame:
+    """What ``_repeated_ranges`` gives, string by string, however many stretches share a representative.
+
+    Strings are counted by their hash, first within each task, so a passage that most texts hold is
+    never gathered in one place.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rolling = RollingHash()
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                rows = batch.slice(first, 500)
+                row, at, hashes = _strings(rows, length, rolling)
+                key, low = (rows[name].take(pa.array(row)) for name in ("key", "low"))
+                start = pa.array(rows["first"].to_numpy()[row] + at)
+                yield pa.RecordBatch.from_arrays([key, low, start, pa.array(hashes.view(np.int64))], ["key", "low", "start", "hash"])
+
+    strings = stretches.mapInArrow(find, "key binary, low bigint, start bigint, hash bigint")
+    path = new_work_path(stretches.sparkSession, "repeated-strings")
+    strings.groupBy("low", "hash").count().where("count > 1").select("low", "hash").write.parquet(path)
+    repeated = strings.join(stretches.sparkSession.read.parquet(path), ["low", "hash"])
+    return repeated.select("key", "start", (F.col("start") + length).alias("end"))
+
+
 def _text_key(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
@@ -146,13 +175,16 @@ def repeated_bytes(docs: DataFrame, text_col: str, length: int) -> DataFrame:
     found.groupBy("key").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in RUN)).write.parquet(path)
     texts = spark.read.parquet(path)
     runs = texts.select("key", F.explode(F.arrays_zip(*RUN)).alias("run")).select("key", "run.*")
-    shared = runs.groupBy("low").agg(F.sum("times").alias("times")).where("times > 1").select("low")
-    wanted = runs.join(shared, "low").groupBy("key").agg(F.collect_list(F.struct("first", "upto", "low")).alias("runs"))
+    common = F.sum(F.col("upto") - F.col("first")) > TASK_STRINGS
+    shared = runs.groupBy("low").agg(F.sum("times").alias("times"), common.alias("common")).where("times > 1").drop("times")
+    wanted = runs.join(shared, "low").groupBy("key").agg(F.collect_list(F.struct("first", "upto", "low", "common")).alias("runs"))
     sent = rows.groupBy("key").agg(F.first("data").alias("data")).join(wanted, "key").select("key", "data", F.explode("runs").alias("run"))
-    stretches = sent.select(
-        "key", "run.low", "run.first", F.expr(f"substring(data, int(run.first) + 1, int(run.upto - run.first) + {length - 1})").alias("data")
-    )
-    ranges = _repeated_ranges(stretches, length).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
+    cut = F.expr(f"substring(data, int(run.first) + 1, int(run.upto - run.first) + {length - 1})")
+    path = new_work_path(spark, "shared-stretches")
+    sent.select("key", "run.low", "run.first", "run.common", cut.alias("data")).write.parquet(path)
+    stretches = spark.read.parquet(path)
+    usual, common = (stretches.where(F.col("common") == is_common).drop("common") for is_common in (False, True))
+    ranges = _repeated_ranges(usual, length).unionByName(_common_ranges(common, length)).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
 
     def left_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -26,9 +26,10 @@ def plain(texts, length):
     return rows
 
 
-@pytest.mark.parametrize("length", [4, 40])
-def test_removal_matches_brute_force(spark, monkeypatch, length):
+@pytest.mark.parametrize("length, task_strings", [(4, 10**6), (40, 10**6), (40, 200), (40, 0)])
+def test_removal_matches_brute_force(spark, monkeypatch, length, task_strings):
     monkeypatch.setattr(repeated_text, "CHUNK_BYTES", 2000)
+    monkeypatch.setattr(repeated_text, "TASK_STRINGS", task_strings)
     rng = random.Random(length)
 
     def word(n):
