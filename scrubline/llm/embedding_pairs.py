@@ -24,8 +24,10 @@ from scrubline.sources.tables import read_table
 
 #: Distinct vectors in one tree; a pair of trees is one row of work.
 BLOCK = 2048
-#: Nodes with so few vectors are compared directly.
-LEAF = 32
+#: Nodes with so few vectors are compared directly, by one matrix product.
+LEAF = 256
+#: So are nodes that more centres of half their radius would be needed to cover: opening them parts next to nothing.
+CENTRES = 32
 #: Room for rounding in the bounds; pairs within it are compared directly.
 SLACK = 1e-7
 
@@ -60,17 +62,17 @@ def cover_tree(points: np.ndarray) -> Tree:
         for values, value in ((tree.first, at), (tree.upto, at + len(members)), (tree.centre, centre), (tree.radius, radius)):
             values.append(value)
         tree.children.append([])
-        if len(members) <= LEAF or radius == 0:
-            tree.order[at : at + len(members)] = members
-            return node
         nearest, owner = away, np.zeros(len(members), np.int64)
         centres = 1
-        while nearest.max() > radius / 2:
+        while len(members) > LEAF and centres < CENTRES and nearest.max() > radius / 2:
             far = int(nearest.argmax())
             away = np.linalg.norm(points[members] - points[members[far]], axis=1)
             closer = away < nearest
             nearest, owner[closer] = np.where(closer, away, nearest), centres
             centres += 1
+        if centres == 1 or nearest.max() > radius / 2:
+            tree.order[at : at + len(members)] = members
+            return node
         for c in range(centres):
             part = members[owner == c]
             part = part[np.argsort(nearest[owner == c], kind="stable")]
@@ -100,17 +102,19 @@ def linked_pairs(a: Tree, b: Tree, weight_a: np.ndarray, weight_b: np.ndarray, c
             continue
         rows, columns = a.order[a.first[i] : a.upto[i]], b.order[b.first[j] : b.upto[j]]
         if away + spread < reach - SLACK:
-            links += [(rows[0], c) for c in columns] + [(r, columns[0]) for r in rows]
+            links += [(np.full(len(columns), rows[0]), columns), (rows, np.full(len(rows), columns[0]))]
             sums_a[rows] += weight_b[columns].sum()
             if a is not b or i != j:
                 sums_b[columns] += weight_a[rows].sum()
         elif not a.children[i] and not b.children[j]:
-            near = a.points[rows] @ b.points[columns].T >= cosine
-            r, c = np.nonzero(near)
-            links += zip(rows[r], columns[c])
-            sums_a[rows] += near @ weight_b[columns]
+            r, c = np.nonzero(a.points[rows] @ b.points[columns].T >= cosine)
+            sums_a[rows] += np.bincount(r, weight_b[columns[c]], len(rows))
             if a is not b or i != j:
-                sums_b[columns] += weight_a[rows] @ near
+                sums_b[columns] += np.bincount(c, weight_a[rows[r]], len(columns))
+            # Each column to the first row it reaches and each row to its first column: few links connect them all.
+            root = local_roots(len(rows) + len(columns), r, len(rows) + c)
+            reached, first = np.unique(c), np.flatnonzero(np.diff(r, prepend=-1))
+            links += [(rows[root[len(rows) + reached]], columns[reached]), (rows[r[first]], columns[c[first]])]
         elif a is b and i == j:
             inner = a.children[i]
             todo += [(x, y) for n, x in enumerate(inner) for y in inner[n:]]
@@ -118,7 +122,7 @@ def linked_pairs(a: Tree, b: Tree, weight_a: np.ndarray, weight_b: np.ndarray, c
             todo += [(i, y) for y in b.children[j]]
         else:
             todo += [(x, j) for x in a.children[i]]
-    return sums_a, sums_b, np.array(links, dtype=np.int64).reshape(-1, 2)
+    return sums_a, sums_b, np.hstack([np.empty((2, 0), np.int64), *map(np.stack, links)]).T
 
 
 def cosine_links(vectors: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:

@@ -16,8 +16,11 @@ def vectors():
     return rows + [(1000 + i, v, 0) for i, v in enumerate(odd)] + [(1010, rows[0][1], None), (None, rows[0][1], 0)]
 
 
-def test_links_match_brute_force(spark, vectors, monkeypatch):
+@pytest.mark.parametrize("leaf, centres", [(8, 100), (8, 4), (256, 32)])
+def test_links_match_brute_force(spark, vectors, monkeypatch, leaf, centres):
     monkeypatch.setattr(embedding_pairs, "BLOCK", 100)
+    monkeypatch.setattr(embedding_pairs, "LEAF", leaf)
+    monkeypatch.setattr(embedding_pairs, "CENTRES", centres)
     frame = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>, label int").selectExpr("*", "1 AS unit")
     found = {r["id"]: (r["n_links"], r["component"]) for r in embedding_pairs.near_duplicate_vectors(frame).collect()}
     good = [row for row in vectors if (row[0] is None or row[0] < 600)]
