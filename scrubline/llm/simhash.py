@@ -177,18 +177,21 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def group_by_fingerprint(marked: DataFrame, max_bits: int) -> DataFrame:
-    """Add ``component``, the smallest ``id`` that a row reaches over fingerprints within ``max_bits``.
+    """Add ``component``, the smallest ``id`` that a row reaches over fingerprints within ``max_bits``, and ``root``.
 
-    ``marked`` has ``id`` and ``fingerprint`` and is read more than once. Rows with one
+    ``root`` is one of the group's fingerprints; it tells groups apart even where ids repeat or are
+    missing. ``marked`` has ``id`` and ``fingerprint`` and is read more than once. Rows with one
     fingerprint are one node of the graph, so copies cost nothing beyond an aggregation.
     """
     nodes = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
     groups = connected_components(linked_fingerprints(nodes.select("fingerprint"), max_bits)).checkpoint()
     linked = nodes.join(groups, nodes["fingerprint"] == groups["node"]).select("node", "component", "first_id")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
-    linked = groups.join(smallest, "component").select("node", "smallest")
+    linked = groups.join(smallest, "component").select("node", "component", "smallest")
     nodes = nodes.join(linked, nodes["fingerprint"] == linked["node"], "left").select(
-        "fingerprint", F.coalesce("smallest", "first_id").alias("component")
+        "fingerprint",
+        F.coalesce("component", "fingerprint").alias("root"),
+        F.coalesce("smallest", "first_id").alias("component"),
     )
     return marked.join(nodes, "fingerprint")
 
@@ -213,8 +216,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """``docs`` with one row left of each group of near-copies: the one with the smallest id.
 
-    Groups are those of ``simhash_components``. Rows that repeat an id, or have none, are
-    told apart by a row number, so exactly one stays. All columns stay, whatever their names.
+    Groups are those of ``simhash_components``. Rows that repeat an id, or have none, are told
+    apart by a row number, so exactly one of each group stays. All columns stay, whatever their names.
     """
     path = new_work_path(docs.sparkSession, "fingerprinted")
     docs.select(
@@ -226,7 +229,7 @@ def drop_near_copies(
     marked = docs.sparkSession.read.parquet(path)
     grouped = group_by_fingerprint(marked.select("id", "row_number", "fingerprint"), max_bits)
     order = F.struct(F.col("id").isNull(), "id", "row_number")
-    kept = grouped.groupBy("component").agg(F.min(order)["row_number"].alias("row_number"))
+    kept = grouped.groupBy("root").agg(F.min(order)["row_number"].alias("row_number"))
     return marked.join(kept.select("row_number"), "row_number", "left_semi").select("row.*")
 
 

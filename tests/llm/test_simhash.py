@@ -66,3 +66,9 @@ def test_near_copies_of_odd_rows(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [1, 4, 6, 7]
     assert simhash.drop_near_copies(docs.limit(0)).count() == 0
     assert simhash.simhash_components(docs.limit(0)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "one two three four"), (None, "five six seven eight"), (None, "FIVE six seven eight"), (3, "red green blue"), (3, "north south east")]
+    left = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(r["text"].lower() for r in left.collect()) == sorted({text.lower() for _, text in rows})
