@@ -1,5 +1,9 @@
 """Notices by which texts state their licence: name and wording, as the licences publish them."""
 
+from __future__ import annotations
+
+from pathlib import Path
+
 TEMPLATES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -26,3 +30,59 @@ TEMPLATES = {
     "CC-BY-NC-4.0 (short)": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0 (short)": "Licensed under CC BY 4.0.",
 }
+
+WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+    LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+    THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+    TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+    SOFTWARE."""
+BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+    the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
+BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+    WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+    ARE DISCLAIMED."""
+TEMPLATES |= {
+    "MIT (full text)": f"{TEMPLATES['MIT']} {WARRANTY}",
+    "BSD-2-Clause": f"{BSD_CONDITIONS} {BSD_WARRANTY}",
+    "BSD-3-Clause": f"{BSD_CONDITIONS} {BSD_NAMES} {BSD_WARRANTY}",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "ISC (short)": "Released under the ISC License.",
+    "BSD (short)": "Released under the BSD License.",
+    "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+        purpose, commercial or non-commercial, and by any means.""",
+    "MPL-2.0 (short)": "Licensed under the Mozilla Public License, Version 2.0.",
+}
+
+for name, kind, version in (
+    ("GPL-2.0", "General", "2"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+):
+    TEMPLATES[name] = TEMPLATES["GPL-3.0"].replace("General", kind).replace("version 3", f"version {version}")
+    TEMPLATES[f"{name} (short)"] = f"This work is licensed under the GNU {kind} Public License, version {version}."
+
+for code, terms in (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    for version, area in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+        name, title = f"CC-{code}-{version}", f"Creative Commons {terms} {version} {area}"
+        TEMPLATES[name] = f"This work is licensed under a {title} License."
+        TEMPLATES[f"{name} (title)"] = title
+        TEMPLATES[f"{name} (short)"] = f"Licensed under CC {code} {version}."
+
+for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")):
+    TEMPLATES[f"{path.stem} (full text)"] = path.read_text(encoding="utf-8").strip(" \n.<>/!")

@@ -9,7 +9,7 @@ the diagonal that the fingerprint suggests.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,23 @@ BAND = 8
 #: The share of a template's words that a text must hold in order.
 COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+")
+#: From so many words on, a template is aligned only where many of its fingerprints agree on the place.
+LONG = 200
+#: What tells related licences apart, looked for in a notice's first words, as many as HEAD.
+HEAD = 40
+MARKS = {
+    "nc": r"non\W?commercial|\bnc\b",
+    "sa": r"share\W?alike|\bsa\b",
+    "nd": r"no\W?deriv|\bnd\b",
+    "lesser": r"\blesser\b|\blgpl",
+    "library": r"\blibrary\W+general\b",
+    "affero": r"\baffero\b|\bagpl",
+} | {name: rf"\b{name}\b" for name in ("mit", "isc", "bsd", "apache", "mozilla")}
+MARKS = {name: re.compile(pattern) for name, pattern in MARKS.items()}
+VERSION = re.compile(
+    r"(?:version|\bv|\bby|\bnc|\bsa|\bnd|attribution|commercial|alike|derivatives|derivs|gpl|public licen[sc]e)[\W_]*v?(\d+(?:\.\d+)*)"
+)
+NUMBER_END = re.compile(r"(?:\.?\d)*")
 #: A byte's lower-case letter or digit; 0 for what fingerprints skip. Bytes beyond ASCII stay.
 LETTERS = np.array([b if b > 127 or chr(b).isalnum() else 0 for b in bytes(range(256)).lower()], dtype=np.uint8)
 
@@ -46,7 +63,29 @@ def winnow(text: str, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _band(template: list[str]) -> int:
-    return min(BAND, 1 + len(template) // 4)
+    return max(min(BAND, 1 + len(template) // 4), len(template) // LONG)
+
+
+def marks(text: str) -> set[str]:
+    """The version and the other words in a notice's beginning that only one of several related licences has."""
+    text = text.lower()
+    versions = {re.sub(r"(\.0)+$", "", v) for v in VERSION.findall(text)}
+    return versions | {name for name, pattern in MARKS.items() if pattern.search(text)}
+
+
+def _agreed(shifts: list[int], template: list[str]) -> list[int]:
+    """The shifts at which many fingerprints of a long template agree, one for each copy in the text."""
+    width, agreed = _band(template), []
+    near = defaultdict(list)
+    for shift in shifts:
+        near[shift // width].append(shift)
+    for at, count in Counter({at: len(x) for at, x in near.items()}).most_common():
+        if count < len(template) // 50:
+            break
+        shift = sorted(near[at])[count // 2]
+        if all(abs(shift - other) > len(template) // 2 for other in agreed):
+            agreed.append(shift)
+    return agreed
 
 
 def align(words: list[str], template: list[str], shift: int) -> tuple[int, int, int]:
@@ -60,11 +99,11 @@ def align(words: list[str], template: list[str], shift: int) -> tuple[int, int,
         after: dict[int, tuple[int, int, int]] = {}
         best = (0, -1, -1)
         for j in range(max(0, i + shift - band), min(len(words), i + shift + band + 1)):
-            found = row.get(j - 1, best if j and best[2] < j else (0, -1, -1))
+            found = row.get(j - 1, (0, -1, -1))
             if words[j] == wanted:
                 count, first, _ = found
                 found = (count + 1, first if count else j, j)
-            best = max(best, row.get(j, (0, -1, -1)), found, key=lambda x: (x[0], x[1] - x[2]))
+            best = max(best, row.get(j, (0, -1, -1)), found, key=lambda x: (x[0], x[1] if x[0] else -1, -x[2]))
             after[j] = best
         row = after or row
     return max(row.values(), key=lambda x: (x[0], x[1] - x[2]), default=(0, -1, -1))
@@ -77,11 +116,14 @@ class LicenseFinder:
         self.rolling = RollingHash()
         self.words = {name: WORD.findall(text.lower()) for name, text in templates.items()}
         self.index: dict[int, list[tuple[str, int]]] = defaultdict(list)
+        self.marks = {}
         for name, text in templates.items():
+            spans = [m.span() for m in WORD.finditer(text)]
+            self.marks[name] = marks(text[: spans[:HEAD][-1][1]])
             hashes, places = winnow(text, self.rolling)
-            for value, at in zip(hashes.tolist(), places.tolist()):
-                before = text.encode()[:at].decode(errors="ignore")
-                self.index[value].append((name, len(WORD.findall(before))))
+            ends = np.array([len(text[:end].encode()) for _, end in spans])
+            for value, at in zip(hashes.tolist(), np.searchsorted(ends, places, side="right").tolist()):
+                self.index[value].append((name, at))
         self.known = np.array(sorted(self.index), dtype=np.uint64)
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
@@ -101,14 +143,17 @@ class LicenseFinder:
         for hit in hits.tolist():
             word = int(np.searchsorted(starts, characters[places[hit]], side="right")) - 1
             for name, at in self.index[int(hashes[hit])]:
-                if all(abs(word - at - other) > _band(self.words[name]) // 2 for other in shifts[name][-3:]):
+                if len(self.words[name]) >= LONG or all(abs(word - at - other) > _band(self.words[name]) // 2 for other in shifts[name][-3:]):
                     shifts[name].append(word - at)
         words, found = [t[0] for t in tokens], []
         for name, places_found in shifts.items():
             template = self.words[name]
-            for shift in places_found:
+            for shift in _agreed(places_found, template) if len(template) >= LONG else places_found:
                 count, first, last = align(words, template, shift)
-                if count >= COVERAGE * len(template):
+                if count < COVERAGE * len(template):
+                    continue
+                head_end = tokens[min(last, first + HEAD - 1)][2]
+                if marks(text[tokens[first][1] : NUMBER_END.match(text, head_end).end()]) == self.marks[name]:
                     found.append((count / len(template), count, name, tokens[first][1], tokens[last][2]))
         best: list[tuple[str, float, int, int]] = []
         for coverage, _, name, start, end in sorted(found, key=lambda x: (-x[0], -x[1], x[3], x[2])):
