@@ -255,13 +255,12 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     def listed(spans):
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    fixed = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    def of_kinds(*kinds: str):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
     return found.select(
         F.col("id").alias("doc_id"),
-        *(
-            F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-            for kind in BASE_KINDS
-        ),
-        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

@@ -15,7 +15,6 @@ import os
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import cache
 from itertools import accumulate, filterfalse
 
 import numpy as np
@@ -24,6 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.worker_memory import remembered
 from scrubline.sources.tables import read_table
 
 WORDS = re.compile(r"\n| *[^ \n]+| +")
@@ -222,10 +222,9 @@ class PieceSampler:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
-@cache
 def piece_sampler(path: str, sharpness: float = 1.0) -> PieceSampler:
     """The process's sampler for a model: later tasks of a reused Python worker know the words of earlier ones."""
-    return PieceSampler(path, sharpness)
+    return remembered(("piece sampler", path, sharpness), lambda: PieceSampler(path, sharpness))
 
 
 def encode_pieces(

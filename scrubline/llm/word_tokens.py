@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 import struct
-from functools import cache
 
 from tokenizers import Tokenizer
 
+from scrubline.llm.worker_memory import remembered
+
 #: Below U+0300 every character is in NFC already and its class never changed between Unicode versions.
 UNUSUAL = re.compile(r"[\x1c-\x1f̀-\U0010ffff]|<\|")
 #: What the vocabulary's own splitter finds between white space: contractions, letters, single digits, the rest.
@@ -55,7 +56,6 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.lower().split()))
 
 
-@cache
 def word_encoder(path: str) -> WordEncoder:
     """The process's encoder for a file: later tasks of a reused Python worker know the words of earlier ones."""
-    return WordEncoder(path)
+    return remembered(("word encoder", path), lambda: WordEncoder(path))

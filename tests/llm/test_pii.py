@@ -1,9 +1,11 @@
 """Personal-data spans against the plain regular expressions, and learned spans on made-up texts."""
 
+import hashlib
 import random
 import re
 
 from scrubline.llm import pii
+from scrubline.sources.tables import read_table
 
 
 def plain_base(text):
@@ -57,3 +59,15 @@ def test_labelers_find_more_and_leave_prose_alone(spark):
 
 def test_redacting_overlapping_spans():
     assert pii.redact("call +1 2345", [("phone", 5, 12), ("card", 6, 12)]) == "call [PHONE]"
+
+
+def test_query_reports_the_fixed_kinds_of_every_document(spark, small_dir):
+    found = {r["doc_id"]: r for r in pii.personal_data_spans(spark, small_dir).collect()}
+    docs = read_table(spark, small_dir, "documents").collect()
+    assert len(found) == len(docs)
+    for doc in docs:
+        row, want = found[doc["doc_id"]], plain_base(doc["text"] or "")
+        assert [row[f"n_{k}"] for k in pii.BASE_KINDS] == [sum(s[0] == k for s in want) for k in pii.BASE_KINDS]
+        listed = ",".join(":".join(map(str, s)) for s in want)
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(row["spans"].split(","))
