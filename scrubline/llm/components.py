@@ -1,80 +1,8 @@
-"""Connected components: which items are linked, directly or through others."""
+"""Links found inside one task, reduced to a few that connect the same items."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from scrubline.session import shared_dir
-
-
-#: Up to so many links (16 bytes each) one task follows them all; beyond, rounds of joins do.
-LINKS_FOR_ONE_TASK = 2_000_000
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node of the bigint links ``(a, b)``; linked nodes share a component.
-
-    The component's value is one of its nodes. Links with a NULL end are ignored, and
-    repeated links or links of a node to itself change nothing.
-    """
-    shared_dir(links.sparkSession)
-    links = links.where("a IS NOT NULL AND b IS NOT NULL AND a <> b").select("a", "b").checkpoint()
-    if links.count() > LINKS_FOR_ONE_TASK:
-        return _contract(links)
-
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        links = pd.concat([pd.DataFrame({"a": [], "b": []}, dtype="int64"), *batches])
-        nodes, index = np.unique(links[["a", "b"]].to_numpy().ravel(), return_inverse=True)
-        root = local_roots(len(nodes), index[::2], index[1::2])
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return links.coalesce(1).mapInPandas(follow, "node bigint, component bigint")
-
-
-def _contract(links: DataFrame) -> DataFrame:
-    """Components by contraction, for any number of links.
-
-    Each round sends every node to the neighbour (or itself) that comes first in a
-    fresh pseudo-random order and replaces the links by links between those
-    targets. That removes a constant share of the nodes a round, whatever the shape
-    of the graph, so the rounds grow with the logarithm of the number of nodes. A
-    node with very many links costs a partial aggregation, never one task.
-    """
-    found = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
-    turn = 0
-    while not links.isEmpty():
-        def order(column: str, turn: int = turn):
-            return F.struct(F.xxhash64(column, F.lit(turn)).alias("rank"), F.col(column).alias("node"))
-
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        target = (
-            both.groupBy("a")
-            .agg(F.min(order("b")).alias("first"))
-            .select(F.col("a").alias("was"), F.least("first", order("a"))["node"].alias("now"))
-            .checkpoint()
-        )
-        found = (
-            found.join(target, found["component"] == target["was"], "left")
-            .select("node", F.coalesce("now", "component").alias("component"))
-            .checkpoint()
-        )
-        links = (
-            links.join(target, F.col("a") == F.col("was"))
-            .select(F.col("now").alias("a"), "b")
-            .join(target, F.col("b") == F.col("was"))
-            .select("a", F.col("now").alias("b"))
-            .where("a <> b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-            .checkpoint()
-        )
-        turn += 1
-    return found
 
 
 def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

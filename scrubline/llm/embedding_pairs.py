@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.components import connected_components, local_roots
+from scrubline.llm.components import local_roots
+from scrubline.operators.graph import connected_components
 from scrubline.session import new_work_path
 from scrubline.sources.tables import read_table
 

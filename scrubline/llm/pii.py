@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubline.llm.spans import span_summary
 from scrubline.sources.tables import read_table
 
 #: Kinds with a fixed form, in the order in which spans with one start are listed; the others follow.
@@ -251,16 +252,4 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """Personal data in every text of ``<base>/documents``: counts and a digest of the fixed kinds, and all spans."""
     found = find_personal_data(read_table(spark, base, "documents"))
-
-    def listed(spans):
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
-
-    def of_kinds(*kinds: str):
-        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
-
-    return found.select(
-        F.col("id").alias("doc_id"),
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
-        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
-    )
+    return span_summary(found, BASE_KINDS)

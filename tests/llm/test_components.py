@@ -1,25 +1,19 @@
-"""Connected components in one task and by rounds of contraction, against plain reachability."""
+"""The smallest item that each one reaches, against plain reachability."""
 
 import random
 
-import pytest
+import numpy as np
 
-from scrubline.llm import components
+from scrubline.llm.components import local_roots
 
 
-@pytest.mark.parametrize("one_task", [2_000_000, 0])
-def test_components_of_chains_stars_and_odd_links(spark, monkeypatch, one_task):
-    monkeypatch.setattr(components, "LINKS_FOR_ONE_TASK", one_task)
+def test_roots_of_random_links():
     rng = random.Random(3)
-    chain = [(i, i + 1) for i in range(100, 140)]
-    star = [(7, -i) for i in range(1, 30)]
-    links = [*chain, *star, (1000, 1001), (1001, 1000), (5, 5), (None, 100), (7, None)]
-    rng.shuffle(links)
-    found = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
-    groups = {}
-    for row in found:
-        groups.setdefault(row["component"], set()).add(row["node"])
-    assert sorted(map(sorted, groups.values())) == sorted(
-        [list(range(100, 141)), sorted([7, *(-i for i in range(1, 30))]), [1000, 1001]]
-    )
-    assert all(name in group for name, group in groups.items())
+    for size in (1, 2, 50):
+        links = [(rng.randrange(size), rng.randrange(size)) for _ in range(size // 2)]
+        want = list(range(size))
+        for _ in range(size):
+            for a, b in links:
+                want[a] = want[b] = min(want[a], want[b])
+        a, b = (np.array([link[i] for link in links], dtype=np.int64) for i in (0, 1))
+        assert local_roots(size, a, b).tolist() == want
