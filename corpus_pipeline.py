@@ -18,15 +18,22 @@ from scrubline.session import new_work_path
 from scrubline.sources.tables import read_table
 
 
+#: A passage of over 50 short words has at least so many bytes.
+PASSAGE_BYTES = 250
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
-    """``n_chars`` after a change of ``text``."""
-    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+    """``n_chars``, where the input has it, after a change of ``text``."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scored = quality.with_quality(docs, quality.fit_quality(spark, docs, sf_dir), score_col="quality_score")
-    return scored.where(F.col("quality_score") >= quality.KEEP_FROM).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "text")
+    scored = quality.with_quality(whole, quality.fit_quality(spark, docs, sf_dir), score_col="quality")
+    return scored.where(F.col("quality") >= quality.KEEP_FROM).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs more than once."""
-    return _with_length(repeated_text.drop_repeats(docs, length=400))
+    """Cut every passage that occurs more than once and is long enough to hold over 50 words."""
+    return _with_length(repeated_text.drop_repeats(docs, length=PASSAGE_BYTES))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
