@@ -55,3 +55,11 @@ def parse_date_or_epoch(
 ) -> Column:
     """``parse_date`` with Unix epoch seconds as an opt-in last format."""
     return F.coalesce(parse_date(c, formats), epoch_seconds_to_date(c))
+
+
+def microseconds(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone, whatever the session's time zone."""
+    c = _col(c)
+    days = F.datediff(c, F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = days * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")

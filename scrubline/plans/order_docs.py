@@ -188,7 +188,7 @@ SELECT value, received_at,
   CASE WHEN value IS NULL OR trim(value) = '' THEN 'empty' ELSE 'malformed' END AS reason
 FROM order_json WHERE NOT {_WELL_FORMED}"""
 
-_DISTINCT_DOCS = f"""
+DISTINCT_DOCS_SQL = f"""
 SELECT json_transform(value, '{_DOC_TYPE}') AS d
 FROM (SELECT DISTINCT value FROM order_json WHERE {_WELL_FORMED}) AS lines"""
 
@@ -197,7 +197,7 @@ WITH per_doc AS (
   SELECT d.order_id AS order_id, len(coalesce(d.order_line_items, [])) AS n,
     coalesce(list_sum(list_transform(d.order_line_items, lambda it: coalesce(it.qty, 0))), 0) AS q,
     coalesce(list_sum(list_transform(d.order_line_items, lambda it: coalesce(it.amount, 0.0))), 0.0) AS a
-  FROM ({_DISTINCT_DOCS}) AS docs WHERE d.order_id IS NOT NULL)
+  FROM ({DISTINCT_DOCS_SQL}) AS docs WHERE d.order_id IS NOT NULL)
 SELECT order_id, sum(n)::BIGINT AS item_count, sum(q)::BIGINT AS total_qty, sum(a) AS total_amount
 FROM per_doc GROUP BY order_id"""
 
@@ -210,7 +210,7 @@ FROM feed LEFT JOIN totals ON CAST(feed.OrderID AS VARCHAR) = totals.order_id"""
 ITEMS_BY_PRODUCT_SQL = f"""
 SELECT it.item_id AS item_id, count(*) AS lines, sum(it.qty)::BIGINT AS total_qty,
   sum(it.amount) AS total_amount, max(it.amount) AS max_amount
-FROM ({_DISTINCT_DOCS}) AS docs, unnest(d.order_line_items) AS u(it) GROUP BY it.item_id"""
+FROM ({DISTINCT_DOCS_SQL}) AS docs, unnest(d.order_line_items) AS u(it) GROUP BY it.item_id"""
 
 ORPHAN_DOCUMENTS_SQL = f"""
 WITH lines AS (SELECT value, received_at FROM order_json WHERE {_WELL_FORMED}),

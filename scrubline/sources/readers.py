@@ -6,6 +6,8 @@ files and turns text such as ``007`` into numbers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,9 +77,12 @@ def parse_csv_column(
     schema: str,
     mode: str = "permissive",
     corrupt_column: str = CORRUPT_COLUMN,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Parse CSV text held one line per row in ``column`` with a declared schema.
 
+    The columns named by ``keep`` come first, as they are.
+
     Same rules as reading CSV files: fields bind by position, commas inside
     double quotes do not split, a line with the wrong number of fields or a
     non-empty field that is not a valid value of its type is malformed.
@@ -93,12 +98,12 @@ def parse_csv_column(
     if mode != "fail":
         full = f"{schema}, {corrupt_column} string"
         opts["columnNameOfCorruptRecord"] = corrupt_column
-    parsed = df.select(F.from_csv(F.col(column), full, opts).alias("__row"))
+    parsed = df.select(*keep, F.from_csv(F.col(column), full, opts).alias("__row"))
     if mode == "fail":
         # A filter is never pruned away, so parsing (and failing) happens
         # even when no column of the result is used.
-        return parsed.where(F.col("__row").isNotNull()).select("__row.*")
-    rows = parsed.select("__row.*")
+        return parsed.where(F.col("__row").isNotNull()).select(*keep, "__row.*")
+    rows = parsed.select(*keep, "__row.*")
     if mode == "drop":
         return rows.where(F.col(corrupt_column).isNull()).drop(corrupt_column)
     return rows
@@ -125,9 +130,12 @@ def read_json(
     return reader.json(path)
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One ``value`` string per line."""
-    return spark.read.text(path)
+def read_text(spark: SparkSession, path: str, folder_columns: str | None = None) -> DataFrame:
+    """One ``value`` string per line; LF, CR and CRLF each end a line.
+
+    ``folder_columns`` declares the columns of ``name=value`` folders, such as ``"month string"``.
+    """
+    return spark.read.schema(f"value string, {folder_columns}" if folder_columns else "value string").text(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

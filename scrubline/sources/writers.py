@@ -52,10 +52,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """True if a folder exists in whatever file system its path names."""
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that a path names, and the path as it takes it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """True if a file or folder exists in whatever file system its path names."""
+    files, hadoop_path = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job itself has made in this run."""
+    files, hadoop_path = _file_system(spark, path)
+    files.delete(hadoop_path, True)
 
 
 def write_partitioned(

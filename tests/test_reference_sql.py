@@ -7,8 +7,9 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duck_views, rows_of, sql_rows
-from scrubline.plans import employees, order_docs, order_reports as reports, orders_audit, orders_flag
-from scrubline.plans import orders_quarantine, orders_screen, staff
+from scrubline.plans import customers, employee_structure as structure, employees, order_analysis as analysis, order_docs
+from scrubline.plans import order_reports as reports, orders_audit, orders_flag
+from scrubline.plans import orders_quarantine, orders_release, orders_screen, staff
 
 CASES = {
     "flagged_orders": (orders_flag.orders_flag, orders_flag.FLAGGED_ORDERS_SQL),
@@ -60,6 +61,14 @@ CASES = {
     "orphan_documents": (order_docs.orphan_order_documents, order_docs.ORPHAN_DOCUMENTS_SQL),
     "document_conflicts": (order_docs.order_document_conflicts, order_docs.ORDER_DOCUMENT_CONFLICTS_SQL),
     "latest_employee_record": (employees.staff_latest_record, employees.STAFF_LATEST_RECORD_SQL),
+    "sales_report": (analysis.sales_report_with_totals, analysis.SALES_REPORT_SQL),
+    "price_outliers": (analysis.order_price_outliers, analysis.PRICE_OUTLIERS_SQL),
+    "repeated_submissions": (analysis.double_submitted_orders, analysis.REPEATED_SUBMISSIONS_SQL),
+    "product_pairs": (analysis.products_bought_together, analysis.PRODUCT_PAIRS_SQL),
+    "identity_groups": (customers.customer_identity_groups, customers.IDENTITY_GROUPS_SQL),
+    "reporting_lines": (structure.employees_reporting_lines, structure.REPORTING_LINES_SQL),
+    "department_check": (structure.employees_department_check, structure.DEPARTMENT_CHECK_SQL),
+    "released_orders": (orders_release.orders_quarantine_release, orders_release.RELEASED_ORDERS_SQL),
     "headcount_history": (staff.department_headcount_history, staff.HEADCOUNT_HISTORY_SQL),
 }
 
