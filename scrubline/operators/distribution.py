@@ -17,11 +17,6 @@ def cluster_by_key(df: DataFrame, n: int, key: str, bucket: str = "bucket") -> D
     return df.repartition(n, F.col(key)).withColumn(bucket, F.spark_partition_id())
 
 
-def rebalance(df: DataFrame, n: int) -> DataFrame:
-    """Round-robin into ``n`` evenly sized partitions."""
-    return df.repartition(n)
-
-
 def shrink(df: DataFrame, n: int) -> DataFrame:
     """At most ``n`` partitions without a shuffle."""
     return df.coalesce(n)

@@ -12,19 +12,26 @@ ORDER_DOC_SCHEMA = (
 )
 
 
+#: White space that JSON allows between values.
+JSON_SPACE = " \t\r\n"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text parses as one JSON object (surrounding white space allowed).
+    """True when the text is exactly one JSON object (surrounding white space allowed); never NULL.
 
-    Spark's JSON functions stop reading after the first value, so the text is also read as
-    the content of an array: anything after the object makes it malformed or longer.
+    Spark's JSON functions stop reading after the first value. So the text is parsed as one field of an
+    object whose other field, a number that the text can't foresee, comes after it: that field is only
+    found where nothing but the one value stands between. A repeated field name is no error.
     """
     text = _col(c)
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & F.try_parse_json(text).isNotNull(), F.lit(False))
+    mark = F.xxhash64(text)
+    around = F.concat(F.lit('{"text":'), text, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    found = F.from_json(around, "mark bigint", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})["mark"]
+    return F.coalesce((found == mark) & F.ltrim(text, F.lit(JSON_SPACE)).startswith("{"), F.lit(False))
 
 
 def parse_json(c: Column | str, schema: str = ORDER_DOC_SCHEMA) -> Column:
@@ -35,17 +42,6 @@ def parse_json(c: Column | str, schema: str = ORDER_DOC_SCHEMA) -> Column:
     return F.from_json(_col(c), schema)
 
 
-def expand(df: DataFrame, struct_col: str) -> DataFrame:
-    """Replace a struct column by its fields, keeping the other columns in place."""
-    out = []
-    for name in df.columns:
-        if name == struct_col:
-            out.append(F.col(f"{struct_col}.*"))
-        else:
-            out.append(F.col(name))
-    return df.select(*out)
-
-
 def flatten_order_docs(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """One row per line item x contact of each parsed order document.
 

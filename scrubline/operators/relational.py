@@ -1,4 +1,4 @@
-"""Relational helpers: summaries, group values on every row, unions, ordering."""
+"""Relational helpers: group values on every row, unions, ordering."""
 
 from __future__ import annotations
 
@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 from scrubline.operators.dedupe import attach_group_values
 
 
-def summarize(df: DataFrame, measures: Sequence[Column], by: Sequence[str] | None = None) -> DataFrame:
-    """Global (``by`` empty) or grouped aggregates with partial aggregation."""
-    return df.groupBy(*(by or [])).agg(*measures)
-
-
 def group_max(df: DataFrame, col: str, by: Sequence[str], out: str) -> DataFrame:
     """Greatest non-NULL ``col`` of each group on every row of the group.
 

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scrubline.operators.nested import JSON_SPACE, is_json_object
+from scrubline.session import new_work_path
+
 CORRUPT_COLUMN = "_corrupt_record"
 
 _MODES = {"permissive": "PERMISSIVE", "drop": "DROPMALFORMED", "fail": "FAILFAST"}
@@ -116,18 +119,36 @@ def read_json(
     multiline: bool = False,
     corrupt_column: str = CORRUPT_COLUMN,
 ) -> DataFrame:
-    """Read JSON: one document per line, or documents spanning lines with ``multiline``.
+    """Read JSON objects: one per line, or spanning lines with ``multiline``.
 
-    Without a schema the nested schema is inferred; malformed lines keep their
-    text in ``corrupt_column``. With a schema, fields bind by name.
-    Multi-line files cannot be split, so keep such files small.
+    With a schema, fields bind by name. A line that isn't exactly one object gives a row of NULLs, an
+    empty one gives no row. Without a schema it is inferred, and malformed lines keep their text in
+    ``corrupt_column``; see :func:`infer_json_schema`. Multi-line files cannot be split, so keep them small.
     """
-    reader = spark.read.option("multiLine", multiline)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
-    return reader.json(path)
+    if multiline:
+        reader = spark.read.option("multiLine", True)
+        return (reader.schema(schema) if schema else reader.option("columnNameOfCorruptRecord", corrupt_column)).json(path)
+    lines = read_text(spark, path).where(F.ltrim("value", F.lit(JSON_SPACE)) != "")
+    known = schema or infer_json_schema(lines)
+    lines = lines.withColumn("__good", is_json_object("value"))
+    parsed = lines.select("value", "__good", F.when(F.col("__good"), F.from_json("value", known)).alias("__doc"))
+    if schema:
+        return parsed.select("__doc.*")
+    columns = {name: F.col("__doc")[name] for name in known.names}
+    columns[corrupt_column] = F.when(~F.col("__good"), F.col("value"))
+    return parsed.select(*(columns[name].alias(name) for name in sorted(columns)))
+
+
+def infer_json_schema(lines: DataFrame) -> StructType:
+    """The schema of all JSON objects in the column ``value``, each field with the type that fits all its values.
+
+    Objects that repeat a field name are left aside, because they would name a column twice. The others are
+    written as text once, for Spark's own inference to read.
+    """
+    spark = lines.sparkSession
+    path = new_work_path(spark, "json-lines")
+    lines.where(is_json_object("value") & F.try_parse_json("value").isNotNull()).select("value").write.text(path)
+    return spark.read.json(path).schema
 
 
 def read_text(spark: SparkSession, path: str, folder_columns: str | None = None) -> DataFrame:
@@ -136,11 +157,3 @@ def read_text(spark: SparkSession, path: str, folder_columns: str | None = None)
     ``folder_columns`` declares the columns of ``name=value`` folders, such as ``"month string"``.
     """
     return spark.read.schema(f"value string, {folder_columns}" if folder_columns else "value string").text(path)
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
-def read_orc(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.orc(path)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scrubline.functions import ORDER_DATE_FORMATS, count_or_default, parse_date
+from scrubline.operators.distribution import shrink
 from scrubline.plans.orders_flag import (
     DEFAULT_AS_OF,
     FLAG_COLUMNS,
@@ -157,7 +158,7 @@ def start_flagging(
         flagged = flagged.withColumn("held", held_condition()).drop("Status")
         write_batch(flagged.repartition(files), tables.rows, batch_id, partition_by=["held"])
         ids = read_batches(batch.sparkSession, tables.rows, "OrderID bigint")
-        write_batch(newly_repeated_ids(ids, batch_id).coalesce(files), tables.repeated, batch_id)
+        write_batch(shrink(newly_repeated_ids(ids, batch_id), files), tables.repeated, batch_id)
 
     stream = distinct_order_stream(raw_order_stream(spark, landing))
     return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append), available_now)

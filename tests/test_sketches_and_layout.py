@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck_views, rows_of, sql_rows
+from scrubline.operators.distribution import shrink
 from scrubline.plans import order_reports, orders_flag, staff
 
 FOLDERS = ["sf0.01", "odd"]
@@ -142,3 +143,11 @@ def test_staff_json_round_trip(spark, data_root, tmp_path, folder):
         assert set(obj) == {k for k, v in zip(table.columns, row) if v is not None}
         if row[-1] is not None:
             assert obj["hire_date"] == row[-1].isoformat()
+
+
+def test_shrinking_needs_no_shuffle(spark):
+    rows = spark.range(0, 1000, 1, 12)
+    fewer = shrink(rows, 5)
+    assert fewer.rdd.getNumPartitions() == 5 and fewer.count() == 1000
+    assert "Exchange" not in fewer._jdf.queryExecution().executedPlan().toString()
+    assert shrink(rows, 50).rdd.getNumPartitions() == 12

@@ -7,7 +7,7 @@ from scrubline.functions.numbers import money, number, number_phrase_value
 from scrubline.operators.nested import is_json_object
 from scrubline.plans import employees, orders_flag, orders_quarantine, orders_screen, staff_files
 from scrubline.plans.staff import shortest_double_text
-from scrubline.sources.readers import read_csv
+from scrubline.sources.readers import read_csv, read_json
 from scrubline.sources.writers import write
 
 
@@ -35,6 +35,7 @@ def test_bonus_text_is_plain_decimal(spark):
 
 def test_only_one_whole_object_is_well_formed(spark):
     cases = {'{"a": 1}': True, ' {"a": 1}\n': True, '{"a":1} junk': False, '{"a":1}{"b":2}': False, "{'a':1}": False, "[1]": False, None: False}
+    cases |= {'{"a":1,"a":2}': True, '{"a":NaN}': False, '{"a":1}}': False, '{"a":1},"mark":5} {': False, '{"a":[1,2}': False, "{}": True, "": False}
     assert values(spark, is_json_object("v"), cases) == [*cases.values()]
 
 
@@ -94,3 +95,15 @@ def test_written_outputs_hold_every_row(spark, small_dir, stored, plain):
     got, want = stored(spark, small_dir), plain(spark, small_dir)
     assert got.columns == want.columns
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_json_files_are_judged_line_by_line(spark, tmp_path):
+    lines = ['{"order_id":"1","x":2}', '{"order_id":"1"} junk', "", "  ", '{"order_id":"1","order_id":"2"}', "[]", '{"x":1.5}']
+    (tmp_path / "lines.txt").write_text("\n".join(lines))
+    declared = read_json(spark, str(tmp_path), "order_id string").collect()
+    assert sorted(str(r[0]) for r in declared) == ["1", "2", "None", "None", "None"]
+    inferred = read_json(spark, str(tmp_path))
+    assert inferred.dtypes == [("_corrupt_record", "string"), ("order_id", "string"), ("x", "double")]
+    assert sorted(map(str, map(tuple, inferred.collect()))) == sorted(
+        map(str, [(None, "1", 2.0), (lines[1], None, None), (None, "2", None), ("[]", None, None), (None, None, 1.5)])
+    )
