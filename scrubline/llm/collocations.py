@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,83 +67,84 @@ def _word_hashes(words: list[str], lang: str) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
 
 
-def _words(texts: pa.StringArray) -> tuple[np.ndarray, pa.StringArray, np.ndarray]:
-    """Each word's number, the distinct words, and the number of the piece that each word is in."""
+def _encoded(texts: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
+    """The words of all texts as numbers, with -1 between pieces, and the distinct words."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, texts.offset * 4).astype(np.int64)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     first = np.zeros(len(data) + 1, bool)
     first[offsets - offsets[0]] = True
-    ends = data == PIECE_END
-    word = ~ends & (data != SPACE)
+    ends = (data == PIECE_END) | first[:-1]
+    word = (data != PIECE_END) & (data != SPACE)
     opens = word & (first[:-1] | ~np.concatenate(([False], word[:-1])))
-    piece = np.cumsum(ends | first[:-1])[opens]
     letters = data[word]
-    starts = np.cumsum(word)[opens] - 1
-    bounds = pa.py_buffer(np.append(starts, len(letters)).astype(np.int32))
+    starts = np.cumsum(word, dtype=np.int32)[opens] - 1
+    bounds = pa.py_buffer(np.append(starts, np.int32(len(letters))))
     found = pa.StringArray.from_buffers(len(starts), bounds, pa.py_buffer(letters)).dictionary_encode()
-    return found.indices.to_numpy(zero_copy_only=False).astype(np.int64), found.dictionary, piece
+    piece = np.cumsum(ends, dtype=np.int32)[opens]
+    new_piece = np.flatnonzero(piece[1:] != piece[:-1]) + 1
+    return np.insert(found.indices.to_numpy(zero_copy_only=False), new_piece, -1).astype(np.int32), found.dictionary
 
 
 def count_phrases(
-    texts: pa.StringArray, lang: str, longest: int, words_too: bool, now: PhraseFilter, before: PhraseFilter
-) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that are due in this scan, for texts in one language.
+    word: np.ndarray, spelled: pa.StringArray, own: np.ndarray, longest: int, words_too: bool, now: PhraseFilter, before: PhraseFilter
+) -> Iterator[tuple[int, pa.StringArray, np.ndarray]]:
+    """Length, phrases and counts of the phrases that are due in this scan.
 
-    Due are phrases whose two subphrases ``now`` holds, unless ``before`` held them already; and
-    single words if ``words_too``.
+    ``word`` and ``spelled`` are what ``_encoded`` returns, ``own`` the hashes of ``spelled``. Due are
+    phrases whose two subphrases ``now`` holds, unless ``before`` held them already; and single words
+    if ``words_too``.
     """
-    word, spelled, piece = _words(texts)
-    if not len(word):
-        return
-
-    def batch(size: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array([lang] * len(counts)), pa.array([size] * len(counts), pa.int32()), phrases, pa.array(counts)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "f"])
-
     if words_too:
-        yield batch(1, spelled, np.bincount(word, minlength=len(spelled)))
-    own = _word_hashes(spelled.to_pylist(), lang)
-    at = np.flatnonzero(now.holds(own)[word])
+        yield 1, spelled, np.bincount(word[word >= 0], minlength=len(spelled))
+    known = np.append(now.holds(own), False)
+    at = np.flatnonzero(known[word])
     hashes, old = own[word[at]], before.holds(own)[word[at]]
     for size in range(2, longest + 1):
         follows = np.flatnonzero(at[1:] == at[:-1] + 1)
-        follows = follows[piece[at[follows]] == piece[at[follows] + size - 1]] if len(follows) else follows
-        if not len(follows):
-            return
         old = old[follows] & old[follows + 1]
-        at = at[follows]
-        hashes = _longer(hashes[follows], own[word[at + size - 1]])
+        at, hashes = at[follows], hashes[follows]
         due = at[~old]
         if len(due):
-            code = word[due]
+            code = word[due].astype(np.int64)
             for step in range(1, size):
                 code, _ = pd.factorize(code << 32 | word[due + step])
             counts = np.bincount(code)
             example = np.empty(len(counts), np.int64)
             example[code] = due
             parts = (spelled.take(pa.array(word[example + step])) for step in range(size))
-            yield batch(size, pc.binary_join_element_wise(*parts, " "), counts)
-        frequent = now.holds(hashes)
-        at, hashes, old = at[frequent], hashes[frequent], (old & before.holds(hashes))[frequent]
+            yield size, pc.binary_join_element_wise(*parts, " "), counts
+        if size < longest and len(at):
+            hashes = _longer(hashes, own[word[at + size - 1]])
+            frequent = now.holds(hashes)
+            at, hashes, old = at[frequent], hashes[frequent], (old & before.holds(hashes))[frequent]
 
 
-def _plain_shards(docs: DataFrame, text_col: str, lang_col: str, shards: int) -> DataFrame:
-    """``lang`` and plain ``text`` of every row, written as ``shards`` folders of equal size."""
+def _encoded_shards(docs: DataFrame, text_col: str, lang_col: str, shards: int) -> DataFrame:
+    """All texts as numbered words, some texts of one language a row, written as ``shards`` folders."""
 
-    def plain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = TaskContext.get().partitionId()
         for batch in batches:
-            texts = [text.translate(PLAIN) for text in batch["text"].cast(pa.binary()).to_pylist()]
-            columns = [batch["lang"], pa.array(texts, pa.binary()).cast(pa.string()), batch["shard"]]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "text", "shard"])
-
-    rows = docs.select(
-        F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
-        F.col(text_col).alias("text"),
-        F.pmod(F.monotonically_increasing_id(), F.lit(shards)).alias("shard"),
-    ).where("text <> ''")
+            for lang in pc.unique(batch["lang"]).to_pylist():
+                part = batch.filter(pc.equal(batch["lang"], lang))["text"].cast(pa.binary())
+                sizes = np.cumsum(pc.binary_length(part).to_numpy(zero_copy_only=False).astype(np.int64))
+                at = 0
+                while at < len(part):
+                    upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + CHUNK_BYTES)))
+                    texts = pa.array([text.translate(PLAIN) for text in part.slice(at, upto - at).to_pylist()], pa.binary())
+                    word, spelled = _encoded(texts.cast(pa.string()))
+                    own = _word_hashes(spelled.to_pylist(), lang)
+                    lists = pa.ListArray.from_arrays(pa.array([0, len(spelled)], pa.int32()), spelled)
+                    n, shard = (pa.array([x], pa.int64()) for x in (int((word >= 0).sum()), turn % shards))
+                    columns = [pa.array([lang]), lists, pa.array([own.tobytes()]), pa.array([word.tobytes()]), n, shard]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "spelled", "own", "word", "n", "shard"])
+                    at, turn = upto, turn + 1
+
+    rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text <> ''")
     path = new_work_path(docs.sparkSession, "phrase-shards")
-    rows.mapInArrow(plain, "lang string, text string, shard bigint").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema("lang string, text string, shard bigint").parquet(path)
+    schema = "lang string, spelled array<string>, own binary, word binary, n bigint, shard bigint"
+    rows.mapInArrow(encode, schema).write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
 
 
 def _reached(frequent: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +186,7 @@ def frequent_phrases(
     costs time, not correctness.
     """
     spark = docs.sparkSession
-    texts = _plain_shards(docs, text_col, lang_col, shards)
+    texts = _encoded_shards(docs, text_col, lang_col, shards)
     filters = [np.zeros(filter_bytes // 8, np.uint64)]
     tables: list[DataFrame] = []
     while len(tables) < shards or (filters[-1] != filters[-1 - shards]).any():
@@ -194,27 +196,26 @@ def frequent_phrases(
 
         def scan(batches: Iterator[pa.RecordBatch], now=now, before=before, words_too=words_too) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for lang in pc.unique(batch["lang"]).to_pylist():
-                    part = batch.filter(pc.equal(batch["lang"], lang))["text"]
-                    sizes = np.cumsum(pc.binary_length(part).to_numpy(zero_copy_only=False).astype(np.int64))
-                    at = 0
-                    while at < len(part):
-                        upto = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + CHUNK_BYTES)))
-                        yield from count_phrases(part.slice(at, upto - at), lang, longest, words_too, now, before)
-                        at = upto
-
-        counted = texts.where(F.col("shard") == turn % shards).select("lang", "text").mapInArrow(scan, COUNTS)
+                for at in range(len(batch)):
+                    word, own = (np.frombuffer(batch[c][at].as_buffer(), kind) for c, kind in (("word", np.int32), ("own", np.uint64)))
+                    spelled = batch["spelled"][at].values
+                    for size, phrases, f in count_phrases(word, spelled, own, longest, words_too, now, before):
+                        lang, words = pa.repeat(batch["lang"][at], len(f)), pa.repeat(pa.scalar(size, pa.int32()), len(f))
+                        yield pa.RecordBatch.from_arrays([lang, words, phrases, pa.array(f)], ["lang", "words", "phrase", "f"])
+
+        counted = texts.where(F.col("shard") == turn % shards).select("lang", "spelled", "own", "word").mapInArrow(scan, COUNTS)
         counted = counted.withColumn("since", F.lit(turn))
         if tables:
             counted = counted.unionByName(tables[-1].where(F.col("since") > turn - shards))
         path = new_work_path(spark, "phrase-counts")
         total = counted.groupBy("lang", "words", "phrase").agg(F.sum("f").alias("f"), F.min("since").alias("since"))
-        total.write.parquet(path)
+        needed = (F.col("f") >= least) | (F.col("since") > turn + 1 - shards)
+        total.where(needed).write.option("compression", "zstd").parquet(path)
         tables.append(spark.read.schema(f"{COUNTS}, since int").parquet(path))
         place, bits = _reached(tables[-1].where((F.col("f") >= least) & (F.col("words") < longest)), filter_bytes // 8)
         filters.append(filters[-1].copy())
         filters[-1][place] |= bits
-    every = tables[shards - 1].where("words = 1").groupBy("lang").agg(F.sum("f").alias("n"))
+    every = texts.groupBy("lang").agg(F.sum("n").alias("n")).where("n > 0")
     found = tables[0].where(F.col("f") >= least)
     for table in tables[1:]:
         found = found.unionByName(table.where(F.col("f") >= least))
