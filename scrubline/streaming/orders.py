@@ -2,7 +2,8 @@
 daily counts over order files landing in a folder.
 
 Exact copies are removed by the stream's own de-duplication state, which
-remembers every distinct row, so a copy is dropped however late it lands.
+remembers a 128-bit digest of every distinct row, so a copy is dropped however
+late it lands.
 
 ``Status`` depends on all rows of an OrderID, so a repeat that lands much later
 changes rows written long before. The flagging jobs don't rewrite those rows.
@@ -11,9 +12,9 @@ Each micro-batch appends:
 1. its new distinct rows with every repair and flag that the row alone decides;
 2. the OrderIDs that this batch brought to more than one row, each listed once.
 
-Readers join the two, which gives every row its present ``Status``. A batch reads
-only the OrderID column of earlier rows. One that runs again after a failure
-replaces just its own files.
+Readers join the two, which gives every row its present ``Status``. The OrderIDs of
+all rows are also kept in buckets, and a batch reads only the buckets that its own
+ids fall into. One that runs again after a failure replaces just its own files.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from scrubline.plans.orders_flag import (
     repair_and_flag,
 )
 from scrubline.plans.orders_quarantine import held_condition
-from scrubline.streaming.batches import before, read_batches, write_batch
+from scrubline.streaming.batches import before, read_batches, read_touched, write_batch, write_bucketed
 
 
 def raw_order_stream(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -47,8 +48,13 @@ def raw_order_stream(spark: SparkSession, landing: str, max_files: int | None =
 
 
 def distinct_order_stream(raw: DataFrame) -> DataFrame:
-    """Each distinct whole row once, however late a copy lands (NULLs equal)."""
-    return raw.dropDuplicates()
+    """Each distinct whole row once, however late a copy lands (NULLs equal).
+
+    The state holds 16 bytes a row: an MD5 of all its values, each with its length before it.
+    """
+    texts = (F.col(c).cast("string") for c in raw.columns)
+    values = (F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)
+    return raw.withColumn("__digest", F.unhex(F.md5(F.concat(*values)))).dropDuplicates(["__digest"]).drop("__digest")
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -106,7 +112,7 @@ def start_daily_counts(
 
 @dataclass(frozen=True)
 class FlaggedTables:
-    """Folders of one flagging job: the rows, and the OrderIDs on more than one of them."""
+    """Folders of one flagging job: the rows, their OrderIDs, and the OrderIDs on more than one of them."""
 
     root: str
 
@@ -114,6 +120,10 @@ class FlaggedTables:
     def rows(self) -> str:
         return f"{self.root}/rows"
 
+    @property
+    def ids(self) -> str:
+        return f"{self.root}/ids"
+
     @property
     def repeated(self) -> str:
         return f"{self.root}/repeated"
@@ -157,7 +167,10 @@ def start_flagging(
         flagged = repair_and_flag(batch.withColumn("Status", F.lit("PASS")), as_of, discount)
         flagged = flagged.withColumn("held", held_condition()).drop("Status")
         write_batch(flagged.repartition(files), tables.rows, batch_id, partition_by=["held"])
-        ids = read_batches(batch.sparkSession, tables.rows, "OrderID bigint")
+        written = read_batches(batch.sparkSession, tables.rows, "OrderID bigint")
+        new = written.where(F.col("batch") == batch_id).select("OrderID")
+        write_bucketed(new, tables.ids, batch_id, "OrderID")
+        ids = read_touched(tables.ids, "OrderID bigint", new, "OrderID")
         write_batch(shrink(newly_repeated_ids(ids, batch_id), files), tables.repeated, batch_id)
 
     stream = distinct_order_stream(raw_order_stream(spark, landing))

@@ -8,9 +8,10 @@ import pathlib
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, rows_of
-from scrubline.plans.orders_flag import RAW_ORDER_SCHEMA, flag_orders
+from scrubline.plans.orders_flag import RAW_ORDER_COLUMNS, RAW_ORDER_SCHEMA, flag_orders
 from scrubline.session import new_work_path
 from scrubline.streaming import orders
+from scrubline.streaming.batches import read_touched, write_bucketed
 from scrubline.streaming.upsert import current_rows, merge_latest
 
 
@@ -117,3 +118,22 @@ def test_batches_leave_earlier_files_in_place(spark):
     assert status == [(1, "FAIL"), (1, "FAIL"), (2, "PASS"), (3, "FAIL"), (3, "FAIL"), (3, "FAIL")]
     current = sorted((r.OrderID, r.CustomerName) for r in current_rows(spark, curated, RAW_ORDER_SCHEMA).collect())
     assert current == [(1, "Ann"), (2, "Bob"), (3, "Ed")]
+
+
+def test_a_small_batch_reads_only_its_buckets(spark):
+    table = new_work_path(spark, "bucketed")
+    for batch_id in range(2):
+        write_bucketed(spark.range(500).withColumnRenamed("id", "OrderID"), table, batch_id, "OrderID")
+    few = spark.createDataFrame([(3,), (77,)], "OrderID bigint")
+    found = read_touched(table, "OrderID bigint", few, "OrderID").withColumn("file", F.input_file_name())
+    assert found.where("OrderID IN (3, 77)").count() == 4
+    folders = {r.file.split("bucket=")[1].split("/")[0] for r in found.select("file").distinct().collect()}
+    assert 1 <= len(folders) <= 2
+    assert "PartitionFilters: [bucket" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_that_differ_in_where_a_null_stands_are_kept(spark):
+    row = _row(1, "Ann", 1)
+    rows = [row, row, (*row[:3], None, "x", *row[5:]), (*row[:3], "x", None, *row[5:]), (*row[:3], "x-", None, *row[5:])]
+    distinct = orders.distinct_order_stream(spark.createDataFrame(rows, RAW_ORDER_SCHEMA))
+    assert distinct.columns == [*RAW_ORDER_COLUMNS] and distinct.count() == 4
