@@ -1,10 +1,12 @@
-"""Exact ranks within groups, found from value counts instead of sorted rows."""
+"""Exact ranks, within groups or over a whole table, without sorting it in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrubline.sources.writers import stored
+
 
 def lower_median(df: DataFrame, key: str, value: str, name: str, width: int = 1000) -> DataFrame:
     """``key`` and the exact lower median of its numbers ``value``: the one at rank ceil(n / 2).
@@ -30,3 +32,19 @@ def lower_median(df: DataFrame, key: str, value: str, name: str, width: int = 10
         "__upto - __n < __rank AND __rank <= __upto"
     )
     return found.select(F.col("__key").alias(key), F.col("__value").alias(name))
+
+
+def rows_below(df: DataFrame, value: str, name: str) -> DataFrame:
+    """Each distinct ``value`` of ``df`` with the number of rows whose value is strictly smaller.
+
+    Values are counted, then sorted over all tasks; a prefix sum runs within each task's slice, and one
+    over the slices' totals. A value that very many rows share is one row here.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
+    sliced = stored(counts.repartitionByRange(value).withColumn("__slice", F.spark_partition_id()), "value-counts")
+    # One row per slice, so this window is as small as the list of tasks.
+    earlier = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy("__slice").agg(F.sum("__n").alias("__total"))
+    before = totals.select("__slice", F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before"))
+    inside = F.sum("__n").over(Window.partitionBy("__slice").orderBy(value)) - F.col("__n")
+    return sliced.withColumn("__inside", inside).join(before, "__slice").select(value, (F.col("__before") + F.col("__inside")).alias(name))

@@ -18,6 +18,7 @@ broadcast when the id counts are small or splits when one id is hot.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,8 +92,11 @@ def clamped_discount(raw: Column) -> Column:
     return clamp(value, 0, 100).cast("decimal(10,2)")
 
 
-def repair_and_flag(df: DataFrame, as_of=None, discount: str = "replace") -> DataFrame:
-    """Row-local repairs and flags over de-duplicated rows that already carry ``Status``."""
+def repair_and_flag(df: DataFrame, as_of=None, discount: str = "replace", keep: Sequence[str] = ()) -> DataFrame:
+    """Row-local repairs and flags over de-duplicated rows that already carry ``Status``.
+
+    The columns named by ``keep`` are added at the end as they are.
+    """
     status = F.col("OrderStatus")
     order_date = parse_date("OrderDate", ORDER_DATE_FORMATS)
     ship_date = parse_date("ShipDate", SHIP_DATE_FORMATS)
@@ -130,7 +134,7 @@ def repair_and_flag(df: DataFrame, as_of=None, discount: str = "replace") -> Dat
             "quantity_outlier_flag": tiers(F.col("Quantity"), QUANTITY_TIERS, "NORMAL"),
         }
     )
-    return flagged.select(*RAW_ORDER_COLUMNS, *FLAG_COLUMNS)
+    return flagged.select(*RAW_ORDER_COLUMNS, *FLAG_COLUMNS, *keep)
 
 
 def flag_orders(raw: DataFrame, as_of=None, discount: str = "replace") -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, duck_views, rows_of, sql_rows
-from scrubline.plans import customers, employee_structure as structure, employees, order_analysis as analysis, order_docs
+from scrubline.plans import customers, data_quality, employee_structure as structure, employees, order_analysis as analysis, order_docs
 from scrubline.plans import order_reports as reports, orders_audit, orders_flag
 from scrubline.plans import orders_quarantine, orders_release, orders_screen, staff
 
@@ -69,6 +69,13 @@ CASES = {
     "reporting_lines": (structure.employees_reporting_lines, structure.REPORTING_LINES_SQL),
     "department_check": (structure.employees_department_check, structure.DEPARTMENT_CHECK_SQL),
     "released_orders": (orders_release.orders_quarantine_release, orders_release.RELEASED_ORDERS_SQL),
+    "monthly_retention": (customers.customer_retention_monthly, customers.MONTHLY_RETENTION_SQL),
+    "value_scores": (customers.customer_value_scores, customers.VALUE_SCORES_SQL),
+    "volume_alerts": (data_quality.landing_volume_alerts, data_quality.VOLUME_ALERTS_SQL),
+    "quality_issues": (
+        lambda spark, base: data_quality.quality_issue_register(spark, base).where("source <> 'staff_lines'"),
+        data_quality.QUALITY_ISSUES_SQL,
+    ),
     "headcount_history": (staff.department_headcount_history, staff.HEADCOUNT_HISTORY_SQL),
 }
 
