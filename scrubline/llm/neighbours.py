@@ -174,12 +174,21 @@ def nearest_neighbours(
     needed = sorted(places[row["query_id"]][row["leaf"]] + 1 for row in true)
     visits = needed[min(len(needed) - 1, int(recall * len(needed)))] if needed else 1
 
+    held = dict(filed.groupBy("leaf").count().collect())
+
+    def route(vector: np.ndarray) -> list[int]:
+        """The leaves to search: the calibrated number, or more until they hold ``k`` other rows."""
+        wanted, found = visits, tree.visits(vector, visits)
+        while sum(held.get(leaf, 0) for leaf in found) <= k and wanted < length["count"]:
+            wanted *= 2
+            found = tree.visits(vector, wanted)
+        return found
+
     @F.pandas_udf("array<int>")
     def leaves(vectors: pd.Series) -> pd.Series:
-        return vectors.map(lambda v: tree.visits(np.asarray(v, dtype=np.float64), visits))
+        return vectors.map(lambda v: route(np.asarray(v, dtype=np.float64)))
 
-    sizes = filed.groupBy("leaf").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("cells")).collect()
-    cells = F.create_map(*(F.lit(x) for row in sizes for x in row))[F.col("leaf")]
+    cells = F.create_map(*(F.lit(x) for leaf, count in held.items() for x in (leaf, -(-count // CELL_ROWS))))[F.col("leaf")]
     points = filed.select("leaf", F.pmod(F.xxhash64("id"), cells).cast("int").alias("cell"), F.lit(False).alias("asks"), "id", "vector")
     asked = filed.where("asks").repartition(F.col("id")).select("id", "vector", F.explode(leaves("vector")).alias("leaf"))
     asked = asked.select("leaf", F.explode(F.sequence(F.lit(0), cells - 1)).alias("cell"), F.lit(True).alias("asks"), "id", "vector")

@@ -53,3 +53,13 @@ def test_neighbours_reach_the_recall(spark, vectors):
         hits += len({i for _, i, _ in mine} & set(ids[np.lexsort((ids, away))[:5]].tolist()))
     assert hits >= 0.9 * 5 * len(queries)
     assert neighbours.nearest_neighbours(frame.limit(0), "true").count() == 0
+
+
+def test_an_outlier_in_a_nearly_empty_leaf_still_gets_all_its_neighbours(spark):
+    rng = np.random.default_rng(8)
+    blobs = np.repeat(100 * np.eye(4), 500, axis=0) + rng.normal(size=(2000, 4))
+    lonely = np.array([[-5000.0, 0, 0, 1], [-5001.0, 0, 0, 1], [0, -9000.0, 0, 1]])
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([blobs, lonely]))]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "vec_id >= 2000", k=10)
+    counts = {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()}
+    assert counts == {2000: 10, 2001: 10, 2002: 10}
