@@ -187,3 +187,23 @@ def test_compact_write_replaces_output_with_n_files(spark, sf_dir, fmt):
     flagged = orders_flag.orders_flag(spark, sf_dir)
     assert back.dtypes == flagged.dtypes
     assert_same_rows(rows_of(back), rows_of(flagged))
+
+
+def test_values_go_to_the_column_that_their_file_names(spark, tmp_path):
+    folder = tmp_path / "a folder with 100% spaces"
+    folder.mkdir()
+    files = {
+        "one.csv": 'id,name,at\n007," Ann ""A"", Lee",2026-01-02 03:04:05.123456\n',
+        "two.csv": '﻿NOTE,At, NAME \r\nx,soon,"two\nlines"\r\ny,,""\r\n',
+        "same.csv": "ID,Name,id\n1,,2\n",
+        "header only.csv": "id,name\n",
+        "other.csv": "colour\nred\n",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (folder / name).write_text(text, encoding="utf-8", newline="")
+    landed = order_files.land_mixed_csv(spark, str(folder), "id string, name string, at timestamp_ntz", str(tmp_path / "landed"))
+    assert_same_rows(rows_of(landed), [
+        ("007", ' Ann "A", Lee', dt.datetime(2026, 1, 2, 3, 4, 5, 123456)),
+        (None, "two\nlines", None), (None, "", None), ("1", None, None), (None, None, None),
+    ])
