@@ -62,6 +62,28 @@ def test_quarantine_moves_a_row_once_its_id_repeats(spark):
     assert sorted(held) == [7, 7]
 
 
+def _plans_of_writes(spark, monkeypatch, discount):
+    """The plans by which the second batch of a flagging job writes each of its tables."""
+    plans = {}
+    real = orders.write_batch
+
+    def write_batch(df, table, batch_id, **options):
+        real(df, table, batch_id, **options)
+        plans[pathlib.Path(table).name] = df._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(orders, "write_batch", write_batch)
+    landing, root, ckpt = (new_work_path(spark, x) for x in ("landing", "flagged", "ckpt"))
+    for day in (1, 2):
+        _land(spark, landing, [_row(1, f"Ann {day}", day)])
+        _run_all(orders.start_flagging(spark, landing, root, ckpt, discount=discount))
+    assert {r.Status for r in orders.read_flagged(spark, root).collect()} == {"FAIL"}
+    return plans
+
+
+def test_each_task_of_the_flagging_job_joins_one_partition(spark, monkeypatch):
+    assert "Coalesce " not in _plans_of_writes(spark, monkeypatch, "replace")["repeated"]
+
+
 def test_dedupe_stream_survives_restarts(spark):
     landing, out, ckpt = (new_work_path(spark, x) for x in ("landing", "dedupe", "ckpt"))
     batches = [[_row(1, "Ann", 1), _row(1, "Ann", 1)], [_row(1, "Ann", 1), _row(2, "Bob", 2)], [_row(2, "Bob", 2)]]
