@@ -84,6 +84,10 @@ def test_each_task_of_the_flagging_job_joins_one_partition(spark, monkeypatch):
     assert "Coalesce " not in _plans_of_writes(spark, monkeypatch, "replace")["repeated"]
 
 
+def test_each_task_of_the_quarantine_job_joins_one_partition(spark, monkeypatch):
+    assert "Coalesce " not in _plans_of_writes(spark, monkeypatch, "clamp")["repeated"]
+
+
 def test_dedupe_stream_survives_restarts(spark):
     landing, out, ckpt = (new_work_path(spark, x) for x in ("landing", "dedupe", "ckpt"))
     batches = [[_row(1, "Ann", 1), _row(1, "Ann", 1)], [_row(1, "Ann", 1), _row(2, "Bob", 2)], [_row(2, "Bob", 2)]]
