@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck_views, rows_of, sql_rows
-from scrubline.operators.distribution import shrink
+from scrubline.operators.distribution import cluster_by_key, shrink
 from scrubline.plans import order_reports, orders_flag, staff
 
 FOLDERS = ["sf0.01", "odd"]
@@ -107,6 +107,18 @@ def test_cluster_by_customer_layout(spark, feed_dir):
     assert Counter(r[:-1] for r in got) == Counter(rows_of(feed.select(*orders_flag.RAW_ORDER_COLUMNS)))
 
 
+def test_a_common_key_gets_a_partition_to_itself(spark):
+    keys = [*["hot"] * 1000, *[None] * 800, *(f"k{i % 300}" for i in range(2200))]
+    dealt = cluster_by_key(spark.createDataFrame([(k,) for k in keys], "key string"), 4, "key")
+    sizes, places = Counter(), defaultdict(set)
+    for key, bucket in dealt.collect():
+        sizes[bucket] += 1
+        places[key].add(bucket)
+    assert sum(sizes.values()) == len(keys) and len(places) == 302 and {len(p) for p in places.values()} == {1}
+    assert max(sizes.values()) < 1200
+    assert cluster_by_key(dealt.limit(0).select("key"), 4, "key").count() == 0
+
+
 def test_partition_profile_counts_every_row(spark, feed_dir):
     got = rows_of(order_reports.orders_partition_profile(spark, feed_dir))
     total = spark.read.parquet(os.path.join(feed_dir, "order_feed.parquet")).count()
