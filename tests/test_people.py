@@ -17,6 +17,16 @@ def test_groups_follow_chains_and_common_emails(spark):
     assert {found[f"M{n:03}"] for n in range(300)} == {("M000", 300, 1)}
 
 
+def test_emails_of_a_single_customer_add_no_links(spark, monkeypatch):
+    seen = []
+    real = customers.connected_components
+    monkeypatch.setattr(customers, "connected_components", lambda links: seen.append(links.count()) or real(links))
+    rows = [("a", f"{i}@x.example") for i in range(50)] + [("b", "7@x.example"), ("b", "own@x.example"), ("c", "c@x.example"), (None, "7@x.example")]
+    found = customers.identity_groups(spark.createDataFrame(rows, "CustomerID string, Email string")).collect()
+    assert {tuple(r) for r in found} == {("a", "a", 2, 51), ("b", "a", 2, 51), ("c", "c", 1, 1), (None, None, 1, 0)}
+    assert seen == [1]
+
+
 def test_reporting_lines_by_hand(spark):
     rows = [("a", None), ("b ", "a"), ("b", "zz"), ("c", " b"), ("c", "a"), ("d", "d"), ("e", "f"), ("f", "e"), ("g", "e"), ("A", "a")]
     clean = spark.createDataFrame(rows, "EmployeeID string, ManagerID string")
