@@ -21,7 +21,7 @@ from scrubline.plans.orders_flag import (
 )
 from scrubline.sources.tables import read_table
 from scrubline.session import new_work_path
-from scrubline.sources.writers import folder_exists, write_compacted
+from scrubline.sources.writers import folder_exists, write, write_compacted
 
 
 def held_condition():
@@ -103,7 +103,7 @@ def write_quarantine(
     held_path: str,
     as_of=None,
     fmt: str = "parquet",
-    files: int = 1,
+    files: int | None = 1,
 ) -> QuarantineRun:
     """Write clean rows (replacing the folder) and held rows only if any exist.
 
@@ -112,15 +112,25 @@ def write_quarantine(
     The marked rows are persisted for the two writes and the one-row count,
     then released; a lost executor only costs recomputing its blocks from the
     source. A rerun replaces both folders, so it leaves what one run leaves.
+
+    Each folder gets exactly ``files`` files, each written by one task. With ``None``
+    every task writes its own, so no task holds more rows as the data grows.
     """
+
+    def write_files(rows: DataFrame, path: str) -> None:
+        if files is None:
+            write(rows, path, fmt, mode="overwrite")
+        else:
+            write_compacted(rows, path, files, fmt)
+
     raw = raw.select(*RAW_ORDER_COLUMNS)
     marked = quarantine_orders(raw, as_of).persist()
     try:
         counts = quality_counts(raw, marked).first()
         clean, held = split_on_flag(marked, "held")
-        write_compacted(clean.drop("held"), clean_path, files, fmt)
+        write_files(clean.drop("held"), clean_path)
         if counts["rows_held"] > 0 or folder_exists(raw.sparkSession, held_path):
-            write_compacted(held.drop("held"), held_path, files, fmt)
+            write_files(held.drop("held"), held_path)
     finally:
         marked.unpersist()
     return QuarantineRun(

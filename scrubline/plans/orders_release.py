@@ -63,7 +63,7 @@ def orders_quarantine_release(spark: SparkSession, base: str, as_of=DEFAULT_AS_O
     The folders are new ones under the session's shared folder; when nothing stays held, the held one is removed.
     """
     folder = new_work_path(spark, "orders-release")
-    run = write_quarantine(read_table(spark, base, "order_feed"), f"{folder}/clean/batch=0", f"{folder}/held", as_of)
+    run = write_quarantine(read_table(spark, base, "order_feed"), f"{folder}/clean/batch=0", f"{folder}/held", as_of, files=None)
     if run.held_path and release_held(spark, folder, 1) == 0:
         remove_folder(spark, f"{folder}/held")
     rows = read_batches(spark, f"{folder}/clean", FLAGGED_SCHEMA)

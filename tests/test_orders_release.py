@@ -53,3 +53,15 @@ def test_nothing_held_leaves_no_quarantine_folder(spark, small_dir, tmp_path):
     good.write.parquet(f"{tmp_path}/order_feed.parquet")
     found = orders_release.orders_quarantine_release(spark, str(tmp_path))
     assert found.count() == good.count() > 0 == found.where("outcome <> 'clean'").count()
+
+
+def test_more_tasks_write_the_folders_of_more_rows(spark, small_dir, monkeypatch):
+    folder = new_work_path(spark, "release")
+    monkeypatch.setattr(orders_release, "new_work_path", lambda *_: folder)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        orders_release.orders_quarantine_release(spark, small_dir)
+    finally:
+        spark.conf.unset(merging)
+    assert len(spark.read.parquet(f"{folder}/clean/batch=0").inputFiles()) > 1
