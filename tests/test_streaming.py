@@ -98,6 +98,28 @@ def test_dedupe_stream_survives_restarts(spark):
     assert sorted(r.OrderID for r in got.collect()) == [1, 2]
 
 
+def test_quarantine_stream_keeps_its_state_on_disk(spark):
+    landing, root, ckpt = (new_work_path(spark, x) for x in ("landing", "quarantine", "ckpt"))
+    own = {name: spark.conf.get(name, None) for name in orders.STATE_SETTINGS}
+    _land(spark, landing, [_row(1, "Ann", 1)])
+    query = orders.start_flagging(spark, landing, root, ckpt, discount="clamp")
+    _run_all(query)
+    state = query.lastProgress["stateOperators"][0]
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert {name: spark.conf.get(name, None) for name in orders.STATE_SETTINGS} == own
+
+
+def test_a_stream_started_with_state_in_memory_goes_on(spark, monkeypatch):
+    landing, out, ckpt = (new_work_path(spark, x) for x in ("landing", "dedupe", "ckpt"))
+    _land(spark, landing, [_row(1, "Ann", 1)])
+    with monkeypatch.context() as earlier:
+        earlier.setattr(orders, "STATE_SETTINGS", {})
+        _run_all(orders.start_dedupe(spark, landing, out, ckpt))
+    _land(spark, landing, [_row(1, "Ann", 1), _row(2, "Bob", 2)])
+    _run_all(orders.start_dedupe(spark, landing, out, ckpt))
+    assert sorted(r.OrderID for r in spark.read.schema(RAW_ORDER_SCHEMA).parquet(out).collect()) == [1, 2]
+
+
 def test_daily_counts_include_late_rows(spark):
     landing, out, ckpt = (new_work_path(spark, x) for x in ("landing", "daily", "ckpt"))
     _land(spark, landing, [_row(1, "Ann", 1, qty="2"), _row(2, "Bob", 1, qty="abc")])
