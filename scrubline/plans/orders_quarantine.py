@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.operators.quality import never_null, split_on_flag
+from scrubline.plans.order_files import read_flagged
 from scrubline.plans.orders_flag import (
     CLAMPED_FLAGGED_ORDERS_SQL,
     DEFAULT_AS_OF,
@@ -144,17 +145,24 @@ def write_quarantine(
 
 
 def orders_quarantine_stored(
-    spark: SparkSession, base: str, folder: str | None = None, as_of=DEFAULT_AS_OF
+    spark: SparkSession,
+    base: str,
+    folder: str | None = None,
+    as_of=DEFAULT_AS_OF,
+    fmt: str = "parquet",
+    files: int | None = 1,
 ) -> DataFrame:
     """Write the clean and the held rows of ``<base>/order_feed`` to two folders and return the rows of both.
 
-    ``folder`` holds them and defaults to a new one under the session's shared folder.
+    ``folder`` holds them and defaults to a new one under the session's shared folder. ``fmt`` and ``files``
+    are those of ``write_quarantine``: one task writes a file, so ask for more files as the feed grows.
     """
     folder = folder or new_work_path(spark, "orders-quarantine")
-    run = write_quarantine(read_table(spark, base, "order_feed"), f"{folder}/clean", f"{folder}/held", as_of)
-    rows = spark.read.parquet(run.clean_path).withColumn("held", F.lit(False))
+    feed = read_table(spark, base, "order_feed")
+    run = write_quarantine(feed, f"{folder}/clean", f"{folder}/held", as_of, fmt, files)
+    rows = read_flagged(spark, run.clean_path, fmt).withColumn("held", F.lit(False))
     if run.held_path:
-        rows = rows.unionByName(spark.read.parquet(run.held_path).withColumn("held", F.lit(True)))
+        rows = rows.unionByName(read_flagged(spark, run.held_path, fmt).withColumn("held", F.lit(True)))
     return rows
 
 

@@ -83,6 +83,16 @@ def test_an_earlier_quarantine_is_emptied(spark, small_dir, tmp_path):
     assert second.held_path is None and spark.read.parquet(f"{tmp_path}/held").count() == 0
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_quarantine_is_written_in_the_format_and_files_asked_for(spark, small_dir, tmp_path, fmt):
+    got = orders_quarantine.orders_quarantine_stored(spark, small_dir, str(tmp_path), fmt=fmt, files=3)
+    want = orders_quarantine.orders_quarantine(spark, small_dir)
+    for part in ("clean", "held"):
+        assert len([*(tmp_path / part).glob(f"part-*{fmt}")]) == 3
+    assert got.dtypes == want.dtypes
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
 @pytest.mark.parametrize(
     "stored, plain",
     [
